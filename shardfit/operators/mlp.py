@@ -303,6 +303,59 @@ SEGMENT_SCHEMA = T.StructType([
 ])
 
 
+def _segment_runner(shipped, shape_like, width, lr, mode):
+    def run(table):
+        (pv, mv, vv), t0 = shipped.value
+        p = K.unflatten(pv, shape_like)
+        mm = K.unflatten(mv, shape_like)
+        vvv = K.unflatten(vv, shape_like)
+        steps_col = table.column("step").to_numpy()
+        workers = table.column("worker").to_numpy()
+        labels_all = table.column("label").to_numpy().astype(np.int64)
+        x_all = feature_matrix(table, width)
+        order = np.lexsort((workers, steps_col))
+        steps_col, workers, labels_all, x_all = (
+            steps_col[order], workers[order], labels_all[order], x_all[order])
+        out_steps, out_workers, out_loss = [], [], []
+        t = t0
+        bounds = np.flatnonzero(np.diff(steps_col)) + 1
+        for idx in np.split(np.arange(len(steps_col)), bounds):
+            if mode == "async":
+                snap = {k: a.copy() for k, a in p.items()}
+                ws = workers[idx]
+                grads = []
+                for w in np.unique(ws):
+                    sel = idx[ws == w]
+                    loss, g = K.loss_and_gradient(x_all[sel], labels_all[sel], snap)
+                    grads.append((w, loss, g))
+                for w, loss, g in grads:
+                    K.adam_step(p, mm, vvv, g, t, lr)
+                    out_steps.append(t)
+                    out_workers.append(int(w))
+                    out_loss.append(loss)
+                    t += 1
+            else:
+                loss, g = K.loss_and_gradient(x_all[idx], labels_all[idx], p)
+                K.adam_step(p, mm, vvv, g, t, lr)
+                out_steps.append(t)
+                out_workers.append(int(workers[idx[0]]))
+                out_loss.append(loss)
+                t += 1
+        n = len(out_steps)
+        value = [None] * (n - 1) + [K.flatten(p).tolist()]
+        mcol = [None] * (n - 1) + [K.flatten(mm).tolist()]
+        vcol = [None] * (n - 1) + [K.flatten(vvv).tolist()]
+        return pa.table({
+            "step": pa.array(out_steps, pa.int64()), "worker": pa.array(out_workers, pa.int32()),
+            "loss": pa.array(out_loss, pa.float64()),
+            "value": pa.array(value, pa.list_(pa.float64())),
+            "m": pa.array(mcol, pa.list_(pa.float64())), "v": pa.array(vcol, pa.list_(pa.float64())),
+        })
+
+
+    return run
+
+
 def train_segments(
     spark: SparkSession,
     feed: DataFrame,
@@ -342,53 +395,7 @@ def train_segments(
     for seg in segments:
         shipped = spark.sparkContext.broadcast((state, t_next))
 
-        def run(table: pa.Table, shipped=shipped) -> pa.Table:
-            (pv, mv, vv), t0 = shipped.value
-            p = K.unflatten(pv, shape_like)
-            mm = K.unflatten(mv, shape_like)
-            vvv = K.unflatten(vv, shape_like)
-            steps_col = table.column("step").to_numpy()
-            workers = table.column("worker").to_numpy()
-            labels_all = table.column("label").to_numpy().astype(np.int64)
-            x_all = feature_matrix(table, width)
-            order = np.lexsort((workers, steps_col))
-            steps_col, workers, labels_all, x_all = (
-                steps_col[order], workers[order], labels_all[order], x_all[order])
-            out_steps, out_workers, out_loss = [], [], []
-            t = t0
-            bounds = np.flatnonzero(np.diff(steps_col)) + 1
-            for idx in np.split(np.arange(len(steps_col)), bounds):
-                if mode == "async":
-                    snap = {k: a.copy() for k, a in p.items()}
-                    ws = workers[idx]
-                    grads = []
-                    for w in np.unique(ws):
-                        sel = idx[ws == w]
-                        loss, g = K.loss_and_gradient(x_all[sel], labels_all[sel], snap)
-                        grads.append((w, loss, g))
-                    for w, loss, g in grads:
-                        K.adam_step(p, mm, vvv, g, t, lr)
-                        out_steps.append(t)
-                        out_workers.append(int(w))
-                        out_loss.append(loss)
-                        t += 1
-                else:
-                    loss, g = K.loss_and_gradient(x_all[idx], labels_all[idx], p)
-                    K.adam_step(p, mm, vvv, g, t, lr)
-                    out_steps.append(t)
-                    out_workers.append(int(workers[idx[0]]))
-                    out_loss.append(loss)
-                    t += 1
-            n = len(out_steps)
-            value = [None] * (n - 1) + [K.flatten(p).tolist()]
-            mcol = [None] * (n - 1) + [K.flatten(mm).tolist()]
-            vcol = [None] * (n - 1) + [K.flatten(vvv).tolist()]
-            return pa.table({
-                "step": pa.array(out_steps, pa.int64()), "worker": pa.array(out_workers, pa.int32()),
-                "loss": pa.array(out_loss, pa.float64()),
-                "value": pa.array(value, pa.list_(pa.float64())),
-                "m": pa.array(mcol, pa.list_(pa.float64())), "v": pa.array(vcol, pa.list_(pa.float64())),
-            })
+        run = _segment_runner(shipped, shape_like, width, lr, mode)
 
         part = stored.where(F.col("segment") == seg).select("step", "worker", "label", "pixels")
         part.groupBy(F.lit(seg).alias("_g")).applyInArrow(run, SEGMENT_SCHEMA).write.parquet(
@@ -425,7 +432,7 @@ def local_round(spark: SparkSession, feed: DataFrame, params: dict, m: dict, v:
     width = int(params["hid_w"].shape[0])
     shipped = spark.sparkContext.broadcast((K.flatten(params), K.flatten(m), K.flatten(v)))
 
-    def run(key, table: pa.Table) -> pa.Table:
+    def run(key, table):
         pv, mv, vv = shipped.value
         p, mm, vvv = (K.unflatten(a, shape_like) for a in (pv, mv, vv))
         steps_col = table.column("step").to_numpy()
