@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardfit.functions.pixels import feature_matrix
+from shardfit.functions.pixels import byte_matrix, feature_matrix
 from shardfit.operators import mlp_kernels as K
 
 MAX_PARAMS = 20_000_000
@@ -312,7 +312,7 @@ def _segment_runner(shipped, shape_like, width, lr, mode):
         steps_col = table.column("step").to_numpy()
         workers = table.column("worker").to_numpy()
         labels_all = table.column("label").to_numpy().astype(np.int64)
-        x_all = feature_matrix(table, width)
+        x_all = byte_matrix(table.column("pixels"), width)
         order = np.lexsort((workers, steps_col))
         steps_col, workers, labels_all, x_all = (
             steps_col[order], workers[order], labels_all[order], x_all[order])
@@ -326,7 +326,7 @@ def _segment_runner(shipped, shape_like, width, lr, mode):
                 grads = []
                 for w in np.unique(ws):
                     sel = idx[ws == w]
-                    loss, g = K.loss_and_gradient(x_all[sel], labels_all[sel], snap)
+                    loss, g = K.loss_and_gradient(x_all[sel] / 255.0, labels_all[sel], snap)
                     grads.append((w, loss, g))
                 for w, loss, g in grads:
                     K.adam_step(p, mm, vvv, g, t, lr)
@@ -335,7 +335,7 @@ def _segment_runner(shipped, shape_like, width, lr, mode):
                     out_loss.append(loss)
                     t += 1
             else:
-                loss, g = K.loss_and_gradient(x_all[idx], labels_all[idx], p)
+                loss, g = K.loss_and_gradient(x_all[idx] / 255.0, labels_all[idx], p)
                 K.adam_step(p, mm, vvv, g, t, lr)
                 out_steps.append(t)
                 out_workers.append(int(workers[idx[0]]))
@@ -364,9 +364,10 @@ def train_segments(
     v: dict,
     lr: float,
     out_dir: str,
-    segment_steps: int = 500,
+    segment_steps: int = 2000,
     mode: str = "sync",
     first_t: int = 1,
+    first_step: int | None = None,
 ):
     """Sequential minibatch Adam over a feed of ``step, worker, label, pixels`` rows.
 
@@ -376,6 +377,9 @@ def train_segments(
     rows and final state under ``out_dir/trace``.  A segment holds at most
     ``segment_steps`` batches, whatever the data size.
 
+    ``first_step`` is the feed's first step number (``first_t`` by default);
+    ``first_t`` is the Adam update count of the first update.
+
     ``mode="sync"``: the rows of a step form one batch.  ``mode="async"``: a
     step is a tick in which every worker reads the same shared parameters and
     computes its gradient on its own batch; the Adam updates then land one
@@ -383,7 +387,8 @@ def train_segments(
     do not synchronize).  Returns ``(params, m, v, updates)``.
     """
     feed_dir = f"{out_dir}/feed"
-    staged = feed.withColumn("segment", F.expr(f"step div {int(segment_steps)}"))
+    origin = int(first_t if first_step is None else first_step)
+    staged = feed.withColumn("segment", F.expr(f"(step - {origin}) div {int(segment_steps)}"))
     staged.write.partitionBy("segment").parquet(feed_dir)
     stored = spark.read.parquet(feed_dir)
     segments = [int(r[0]) for r in stored.select("segment").distinct().orderBy("segment").collect()]
@@ -437,13 +442,13 @@ def local_round(spark: SparkSession, feed: DataFrame, params: dict, m: dict, v:
         p, mm, vvv = (K.unflatten(a, shape_like) for a in (pv, mv, vv))
         steps_col = table.column("step").to_numpy()
         labels = table.column("label").to_numpy().astype(np.int64)
-        x = feature_matrix(table, width)
+        x = byte_matrix(table.column("pixels"), width)
         order = np.argsort(steps_col, kind="stable")
         steps_col, labels, x = steps_col[order], labels[order], x[order]
         bounds = np.flatnonzero(np.diff(steps_col)) + 1
         t = first_t
         for idx in np.split(np.arange(len(steps_col)), bounds):
-            _, g = K.loss_and_gradient(x[idx], labels[idx], p)
+            _, g = K.loss_and_gradient(x[idx] / 255.0, labels[idx], p)
             K.adam_step(p, mm, vvv, g, t, lr)
             t += 1
         return pa.table({
@@ -467,10 +472,6 @@ def local_round(spark: SparkSession, feed: DataFrame, params: dict, m: dict, v:
 
 def write_round(spark: SparkSession, p: dict, m: dict, v: dict, round_no: int, step: int, path: str) -> None:
     """Append the shared state after a round as one compact row (a resume point)."""
-    table = pa.table({
-        "round": pa.array([round_no], pa.int32()), "step": pa.array([step], pa.int64()),
-        "value": pa.array([K.flatten(p).tolist()], pa.list_(pa.float64())),
-        "m": pa.array([K.flatten(m).tolist()], pa.list_(pa.float64())),
-        "v": pa.array([K.flatten(v).tolist()], pa.list_(pa.float64())),
-    })
-    spark.createDataFrame(table.to_pandas()).write.mode("append").parquet(path)
+    row = (int(round_no), int(step), K.flatten(p).tolist(), K.flatten(m).tolist(), K.flatten(v).tolist())
+    schema = "round int, step bigint, value array<double>, m array<double>, v array<double>"
+    spark.createDataFrame([row], schema).write.mode("append").parquet(path)

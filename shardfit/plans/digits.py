@@ -417,7 +417,8 @@ def fit_mlp_async(spark: SparkSession, folder: str, steps: int = 10000, hidden:
         feed = feed.unionByName(f)
     p0 = K.init_params(784, hidden, 10, seed)
     p, m, v, updates = mlp.train_segments(
-        spark, feed, p0, K.zeros_like(p0), K.zeros_like(p0), lr, out, mode="async", segment_steps=250
+        spark, feed, p0, K.zeros_like(p0), K.zeros_like(p0), lr, out, mode="async", segment_steps=1000,
+        first_step=0,
     )
     _save_state(spark, p, m, v, updates, f"{out}/model")
     result = _evaluate_final(spark, rows, p, updates)
