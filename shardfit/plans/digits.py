@@ -332,16 +332,15 @@ def _save_state(spark: SparkSession, p, m, v, step: int, path: str, run_id: int
     return write_and_read(frame.select(*cols), path)
 
 
-def fit_digit_mlp(spark: SparkSession, folder: str, steps: int = 10000, hidden: int = 100,
-                  lr: float = 0.01, batch_size: int = 100, seed: int = 42) -> DataFrame:
-    """Train 784-100-10 with Adam on reshuffled 100-row batches; report split losses.
+def train_classifier(spark: SparkSession, rows: DataFrame, out: str, steps: int = 10000,
+                     hidden: int = 100, lr: float = 0.01, batch_size: int = 100,
+                     seed: int = 42) -> DataFrame:
+    """Adam on reshuffled batches of the rows with split 'train'; report every split.
 
-    Writes the quarantine, the per-step trace and the model with Adam moments.
+    ``rows`` has image_id, split, label and pixels (784 bytes).  Writes the
+    per-step trace and the model with Adam moments under ``out``.
     """
-    imgs = _images(spark, folder)
-    out = run_folder(spark, "fit_digit_mlp")
-    digits.image_status(imgs).where(F.col("status") != "ok").write.parquet(f"{out}/quarantine")
-    rows = digits.holdout_split(imgs).persist()
+    rows = rows.persist()
     train = rows.where(F.col("split") == "train")
     n_train = train.count()
     if n_train < batch_size:
@@ -358,6 +357,19 @@ def fit_digit_mlp(spark: SparkSession, folder: str, steps: int = 10000, hidden:
     return result
 
 
+def fit_digit_mlp(spark: SparkSession, folder: str, steps: int = 10000, hidden: int = 100,
+                  lr: float = 0.01, batch_size: int = 100, seed: int = 42) -> DataFrame:
+    """Train 784-100-10 with Adam on reshuffled 100-row batches; report split losses.
+
+    Writes the quarantine, the per-step trace and the model with Adam moments.
+    """
+    imgs = _images(spark, folder)
+    out = run_folder(spark, "fit_digit_mlp")
+    digits.image_status(imgs).where(F.col("status") != "ok").write.parquet(f"{out}/quarantine")
+    rows = digits.holdout_split(imgs).select("image_id", "split", "label", "pixels")
+    return train_classifier(spark, rows, out, steps, hidden, lr, batch_size, seed)
+
+
 def _half_shards(train: DataFrame, shards: int = 2) -> DataFrame:
     ranked = with_position(train.select("image_id", "label", "pixels"), ["image_id"], pos="_r", total="_t")
     return ranked.withColumn("shard", F.expr(f"CAST((_r * {shards}) div _t AS INT)")).drop("_r", "_t")

@@ -143,3 +143,22 @@ def step_log_stream_progress(spark: SparkSession, folder: str, state_dir: str |
     """Per-run training progress from worker trace lines read as a stream."""
     state_dir = state_dir or run_folder(spark, "step_log_progress")
     return feed.trace_progress(stream_table(spark, folder, "step_log"), state_dir)
+
+
+FEED_BATCH_REPORT_SQL = """
+WITH r AS (SELECT batch_id, row_no, count(*) AS d, bool_or(coalesce(isfinite(x) AND isfinite(y), false)) AS u,
+                  min(arrived_at) AS a FROM xy_feed GROUP BY batch_id, row_no),
+b AS (SELECT batch_id, max(d) AS deliveries, count(*) AS rows, count(*) FILTER (WHERE u) AS usable_rows,
+             min(a) AS first_arrival FROM r GROUP BY batch_id)
+SELECT batch_id, deliveries, rows, usable_rows, first_arrival, usable_rows = 100 AS complete,
+       coalesce(min(first_arrival) OVER (ORDER BY batch_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                < first_arrival, false) AS late
+FROM b
+"""
+
+
+def feed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arriving batch: deliveries, completeness and lateness of the feed."""
+    from shardfit.operators.feed import batch_report
+
+    return batch_report(read_table(spark, folder, "xy_feed"))
