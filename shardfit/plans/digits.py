@@ -343,9 +343,10 @@ def train_classifier(spark: SparkSession, rows: DataFrame, out: str, steps: int
     rows = rows.persist()
     train = rows.where(F.col("split") == "train")
     n_train = train.count()
-    if n_train < batch_size:
+    if n_train == 0:
         rows.unpersist()
-        raise ValueError("fewer training rows than one batch")
+        raise ValueError("no training rows")
+    # positions run on across epochs, so a batch may span epochs when rows are few
     feed = _shuffled_feed(train, n_train, steps, batch_size, seed)
     p0 = K.init_params(784, hidden, 10, seed)
     p, m, v, updates = mlp.train_segments(

@@ -36,3 +36,12 @@ def test_pixels_scaled_in_stored_order(spark):
     assert rows[0]["i"] == [0, 1, 255, 128]
     assert np.allclose(rows[0]["u"], [0, 1 / 255, 1.0, 128 / 255])
     assert rows[1]["i"] == [7]
+
+
+def test_uniform_source_ignores_partitioning(spark):
+    from shardfit.sources.synthetic import labelled_source
+
+    a = sorted(tuple(r) for r in labelled_source(spark, 500, partitions=1).collect())
+    b = sorted(tuple(r) for r in labelled_source(spark, 500, partitions=7).collect())
+    assert a == b
+    assert all(0.0 <= r[1] < 1.0 and abs(r[2] - (0.68 * r[1] + 1.2)) < 1e-12 for r in a)
