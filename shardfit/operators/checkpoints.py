@@ -66,3 +66,21 @@ def mlp_state_check(params: DataFrame, runs: DataFrame, inputs: int = 784, class
         .otherwise(F.lit("extra"))
     )
     return per.select("run_id", "step", "tensor", "rows", "distinct", "expected", status.alias("status"))
+
+
+LINEAR_SAVE_SCHEMA = "run_id bigint, step bigint, weight double, bias double, saved_at timestamp"
+
+
+def save_linear_model(spark, path: str, run_id: int, step: int, weight: float, bias: float) -> None:
+    """Append one linear save ``(run_id, step, weight, bias, saved_at)`` to the table at ``path``."""
+    row = spark.createDataFrame([(int(run_id), int(step), float(weight), float(bias))],
+                                "run_id bigint, step bigint, weight double, bias double")
+    row.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def load_linear_model(spark, path: str, run_id: int):
+    """The latest save of ``run_id`` in the table at ``path``: ``(step, weight, bias)`` or None."""
+    rows = latest_linear_saves(spark.read.parquet(path)).where(F.col("run_id") == F.lit(run_id)).collect()
+    if not rows:
+        return None
+    return int(rows[0]["step"]), float(rows[0]["weight"]), float(rows[0]["bias"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,12 +195,48 @@ def evaluate(df: DataFrame, states: list, by: str = "split") -> DataFrame:
 # ---------------------------------------------------------------- gradients
 
 
+FANIN = 64
+
+
+def _vec(a: np.ndarray) -> bytes:
+    return np.ascontiguousarray(a, dtype=np.float64).tobytes()
+
+
+def sum_partials(partial: DataFrame, size: int, fanin: int = FANIN):
+    """Add up per-partition rows ``_n, _loss, _g`` (``_g`` a float64 vector as bytes).
+
+    Up to ``fanin`` rows are collected directly; beyond that a first level of
+    ``fanin`` tasks adds groups of rows, so the driver never receives more
+    than ``fanin`` model-sized vectors.
+    """
+    parts = partial.rdd.getNumPartitions()
+    if parts > fanin:
+        schema = partial.schema
+
+        def add(table):
+            n = int(np.sum(table.column("_n").to_numpy()))
+            loss = float(np.sum(table.column("_loss").to_numpy()))
+            acc = np.zeros(size)
+            for b in table.column("_g").to_pylist():
+                acc += np.frombuffer(b, dtype=np.float64)
+            return pa.table({"_n": pa.array([n], pa.int64()), "_loss": pa.array([loss]),
+                             "_g": pa.array([_vec(acc)], pa.binary())})
+
+        partial = partial.groupBy(F.spark_partition_id() % fanin).applyInArrow(add, schema)
+    n, loss, acc = 0, 0.0, np.zeros(size)
+    for r in partial.collect():
+        n += int(r["_n"])
+        loss += float(r["_loss"])
+        acc += np.frombuffer(r["_g"], dtype=np.float64)
+    return n, loss, acc
+
+
 def gradient_sums(df: DataFrame, params: dict):
-    """Summed loss, row count and gradient vector over all rows of ``df``.
+    """Summed loss, row count and gradient over all rows of ``df``.
 
-    Each task emits one partial gradient per Arrow batch as an array; the
-    arrays are summed element-wise by a JVM aggregate over their positions,
-    so only the model-sized total reaches the driver.
+    Each partition emits one partial gradient (a model-sized vector); the
+    partials meet through ``sum_partials``, so only model-sized data reaches
+    the driver.
     """
     spark = df.sparkSession
     shipped = _ship(spark, params, _size(params))
@@ -208,37 +244,30 @@ def gradient_sums(df: DataFrame, params: dict):
     feat = "features" if "features" in df.columns else "pixels"
     schema = T.StructType([
         T.StructField("_n", T.LongType()), T.StructField("_loss", T.DoubleType()),
-        T.StructField("_g", T.ArrayType(T.DoubleType())),
+        T.StructField("_g", T.BinaryType()),
     ])
 
     def run(batches):
         p = shipped.value
+        n, loss, acc = 0, 0.0, None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             labels = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             x = feature_matrix(batch, width)
-            loss, g = K.loss_and_gradient(x, labels, p)
+            part_loss, g = K.loss_and_gradient(x, labels, p)
+            flat = K.flatten(g)
+            acc = flat if acc is None else acc + flat
+            n += len(labels)
+            loss += part_loss
+        if acc is not None:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([len(labels)], pa.int64()), pa.array([loss]),
-                 _list_column(K.flatten(g)[None, :])],
+                [pa.array([n], pa.int64()), pa.array([loss]), pa.array([_vec(acc)], pa.binary())],
                 names=["_n", "_loss", "_g"],
             )
 
     partial = df.select("label", feat).mapInArrow(run, schema)
-    totals = partial.select(F.posexplode("_g").alias("pos", "g"), "_n", "_loss").groupBy("pos").agg(
-        F.sum("g").alias("g"), F.sum(F.when(F.col("pos") == 0, F.col("_n"))).alias("n"),
-        F.sum(F.when(F.col("pos") == 0, F.col("_loss"))).alias("loss"),
-    )
-    pdf = totals.toPandas().sort_values("pos")
-    size = _size(params)
-    vec = np.zeros(size)
-    if len(pdf):
-        vec[pdf["pos"].to_numpy()] = pdf["g"].to_numpy(float)
-        head = pdf[pdf["pos"] == 0].iloc[0]
-        n, loss = int(head["n"]), float(head["loss"])
-    else:
-        n, loss = 0, 0.0
+    n, loss, vec = sum_partials(partial, _size(params))
     return loss, n, K.unflatten(vec, params)
 
 
@@ -298,8 +327,8 @@ def _state_arrays(p, m, v):
 SEGMENT_SCHEMA = T.StructType([
     T.StructField("step", T.LongType()), T.StructField("worker", T.IntegerType()),
     T.StructField("loss", T.DoubleType()),
-    T.StructField("value", T.ArrayType(T.DoubleType())), T.StructField("m", T.ArrayType(T.DoubleType())),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
+    T.StructField("value", T.BinaryType()), T.StructField("m", T.BinaryType()),
+    T.StructField("v", T.BinaryType()),
 ])
 
 
@@ -342,14 +371,14 @@ def _segment_runner(shipped, shape_like, width, lr, mode):
                 out_loss.append(loss)
                 t += 1
         n = len(out_steps)
-        value = [None] * (n - 1) + [K.flatten(p).tolist()]
-        mcol = [None] * (n - 1) + [K.flatten(mm).tolist()]
-        vcol = [None] * (n - 1) + [K.flatten(vvv).tolist()]
+        value = [None] * (n - 1) + [_vec(K.flatten(p))]
+        mcol = [None] * (n - 1) + [_vec(K.flatten(mm))]
+        vcol = [None] * (n - 1) + [_vec(K.flatten(vvv))]
         return pa.table({
             "step": pa.array(out_steps, pa.int64()), "worker": pa.array(out_workers, pa.int32()),
             "loss": pa.array(out_loss, pa.float64()),
-            "value": pa.array(value, pa.list_(pa.float64())),
-            "m": pa.array(mcol, pa.list_(pa.float64())), "v": pa.array(vcol, pa.list_(pa.float64())),
+            "value": pa.array(value, pa.binary()), "m": pa.array(mcol, pa.binary()),
+            "v": pa.array(vcol, pa.binary()),
         })
 
 
@@ -403,15 +432,19 @@ def train_segments(
         run = _segment_runner(shipped, shape_like, width, lr, mode)
 
         part = stored.where(F.col("segment") == seg).select("step", "worker", "label", "pixels")
-        part.groupBy(F.lit(seg).alias("_g")).applyInArrow(run, SEGMENT_SCHEMA).write.parquet(
-            f"{out_dir}/trace/segment={seg}"
-        )
-        last = (
-            spark.read.parquet(f"{out_dir}/trace/segment={seg}")
-            .where(F.col("value").isNotNull()).collect()[0]
-        )
-        state = (np.array(last["value"]), np.array(last["m"]), np.array(last["v"]))
-        done = spark.read.parquet(f"{out_dir}/trace/segment={seg}").count()
+
+        def whole(batches, run=run):
+            # the segment's bounded rows, read by one task without a shuffle
+            table = pa.Table.from_batches(list(batches))
+            if table.num_rows:
+                yield from run(table).to_batches()
+
+        part.coalesce(1).mapInArrow(whole, SEGMENT_SCHEMA).write.parquet(f"{out_dir}/trace/segment={seg}")
+        written = spark.read.parquet(f"{out_dir}/trace/segment={seg}").select(
+            "value", "m", "v", F.count(F.lit(1)).over(Window.partitionBy()).alias("_rows")
+        ).where(F.col("value").isNotNull()).collect()[0]
+        state = tuple(np.frombuffer(written[c], dtype=np.float64).copy() for c in ("value", "m", "v"))
+        done = int(written["_rows"])
         updates += done
         t_next += done
     p = K.unflatten(state[0], shape_like)
@@ -420,8 +453,8 @@ def train_segments(
 
 ROUND_SCHEMA = T.StructType([
     T.StructField("shard", T.IntegerType()), T.StructField("rows", T.LongType()),
-    T.StructField("value", T.ArrayType(T.DoubleType())), T.StructField("m", T.ArrayType(T.DoubleType())),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
+    T.StructField("value", T.BinaryType()), T.StructField("m", T.BinaryType()),
+    T.StructField("v", T.BinaryType()),
 ])
 
 
@@ -454,9 +487,9 @@ def local_round(spark: SparkSession, feed: DataFrame, params: dict, m: dict, v:
         return pa.table({
             "shard": pa.array([int(key[0].as_py())], pa.int32()),
             "rows": pa.array([len(labels)], pa.int64()),
-            "value": pa.array([K.flatten(p).tolist()], pa.list_(pa.float64())),
-            "m": pa.array([K.flatten(mm).tolist()], pa.list_(pa.float64())),
-            "v": pa.array([K.flatten(vvv).tolist()], pa.list_(pa.float64())),
+            "value": pa.array([_vec(K.flatten(p))], pa.binary()),
+            "m": pa.array([_vec(K.flatten(mm))], pa.binary()),
+            "v": pa.array([_vec(K.flatten(vvv))], pa.binary()),
         })
 
     got = feed.select("step", "worker", "label", "pixels").groupBy("worker").applyInArrow(
@@ -466,12 +499,33 @@ def local_round(spark: SparkSession, feed: DataFrame, params: dict, m: dict, v:
     for r in got:
         share = weights[int(r["shard"])] / total
         for a, col in zip(acc, ("value", "m", "v")):
-            a += share * np.asarray(r[col])
+            a += share * np.frombuffer(r[col], dtype=np.float64)
     return tuple(K.unflatten(a, shape_like) for a in acc)
 
 
 def write_round(spark: SparkSession, p: dict, m: dict, v: dict, round_no: int, step: int, path: str) -> None:
-    """Append the shared state after a round as one compact row (a resume point)."""
-    row = (int(round_no), int(step), K.flatten(p).tolist(), K.flatten(m).tolist(), K.flatten(v).tolist())
-    schema = "round int, step bigint, value array<double>, m array<double>, v array<double>"
+    """Append the shared state after a round as one compact row (a resume point).
+
+    value, m and v are the flattened tensors (hid_w, hid_b, sm_w, sm_b in
+    row-major order) as little-endian float64 bytes.
+    """
+    row = (int(round_no), int(step), _vec(K.flatten(p)), _vec(K.flatten(m)), _vec(K.flatten(v)))
+    schema = "round int, step bigint, value binary, m binary, v binary"
     spark.createDataFrame([row], schema).write.mode("append").parquet(path)
+
+
+def save_classifier(spark: SparkSession, path: str, run_id: int, step: int, params: dict, m: dict, v: dict) -> None:
+    """Append a classifier save (parameters and Adam moments) to the table at ``path``."""
+    frame = state_frame(spark, params, m, v)
+    frame.select(F.lit(int(run_id)).cast("bigint").alias("run_id"), F.lit(int(step)).cast("bigint").alias("step"),
+                 "tensor", "i", "j", "value", "m", "v").write.mode("append").parquet(path)
+
+
+def load_classifier(spark: SparkSession, path: str, run_id: int):
+    """The latest save of ``run_id`` at ``path``: ``(step, params, m, v)``."""
+    saves = spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id))
+    step = saves.agg(F.max("step")).collect()[0][0]
+    if step is None:
+        raise ValueError(f"run {run_id} has no saved classifier state at {path}")
+    p, m, v = load_state(saves, run_id, int(step))
+    return int(step), p, m, v

@@ -42,6 +42,10 @@ def with_position(
     spark = df.sparkSession
     k = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    # a per-row tie-breaker lets rows equal in every key spread over several
+    # ranges, so a heavily repeated key does not land in a single task
+    df = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = keys + [F.col("_tie")]
     ordered = df.repartitionByRange(k, *keys).sortWithinPartitions(*keys)
     rid = F.monotonically_increasing_id()
     tagged = ordered.withColumn("_rid", rid).select(
@@ -60,5 +64,5 @@ def with_position(
     return (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(pos, (F.col("_off") + F.col("_local")).cast("bigint"))
-        .drop("_rid", "_part", "_local", "_off")
+        .drop("_rid", "_part", "_local", "_off", "_tie")
     )

@@ -231,6 +231,27 @@ def _all_states(spark: SparkSession, folder: str):
     return states
 
 
+MLP_CHECKPOINT_EVAL_SQL = f"""
+WITH {_HOLDOUT},
+imgs AS (SELECT image_id, label, split, pixels FROM held),
+{_PX},
+prm AS (SELECT run_id, step, tensor, i, j, any_value(value) AS value FROM mlp_params GROUP BY ALL),
+w1 AS (SELECT run_id, step, i, j, value AS w FROM prm WHERE tensor = 'hid_w'),
+b1 AS (SELECT run_id, step, j, value AS b FROM prm WHERE tensor = 'hid_b'),
+w2 AS (SELECT run_id, step, i AS j, j AS k, value AS w FROM prm WHERE tensor = 'sm_w'),
+b2 AS (SELECT run_id, step, j AS k, value AS b FROM prm WHERE tensor = 'sm_b'),
+h AS (SELECT w1.run_id, w1.step, px.image_id, w1.j, greatest(sum(px.x * w1.w) + any_value(b1.b), 0) AS h
+      FROM px JOIN w1 USING (i) JOIN b1 USING (run_id, step, j) GROUP BY ALL),
+z AS (SELECT h.run_id, h.step, h.image_id, w2.k, sum(h.h * w2.w) + any_value(b2.b) AS z
+      FROM h JOIN w2 USING (run_id, step, j) JOIN b2 USING (run_id, step, k) GROUP BY ALL),
+zs AS (SELECT *, exp(z - max(z) OVER (PARTITION BY run_id, step, image_id)) AS ez FROM z),
+p AS (SELECT run_id, step, image_id, k, ez / sum(ez) OVER (PARTITION BY run_id, step, image_id) AS p FROM zs)
+SELECT p.run_id, p.step, imgs.split, count(*) AS n, sum(-ln(least(greatest(p.p, 1e-10), 1))) AS cross_entropy
+FROM p JOIN imgs ON imgs.image_id = p.image_id AND p.k = imgs.label
+GROUP BY p.run_id, p.step, imgs.split
+"""
+
+
 def mlp_checkpoint_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved classifier state evaluated on the train and validation splits."""
     rows = digits.holdout_split(_images(spark, folder)).select("split", "label", "pixels")
@@ -243,12 +264,58 @@ def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return digits.holdout_split(_images(spark, folder)).where(F.col("split") == "train")
 
 
+MLP_GRADIENT_SQL = f"""
+WITH {_HOLDOUT},
+imgs AS (SELECT image_id, label, pixels FROM held WHERE split = 'train'),
+{_PX},
+prm AS (SELECT tensor, i, j, any_value(value) AS value FROM mlp_params
+        WHERE run_id = {SMALL_RUN} AND step = 0 GROUP BY ALL),
+w1 AS (SELECT i, j, value AS w FROM prm WHERE tensor = 'hid_w'),
+b1 AS (SELECT j, value AS b FROM prm WHERE tensor = 'hid_b'),
+w2 AS (SELECT i AS j, j AS k, value AS w FROM prm WHERE tensor = 'sm_w'),
+b2 AS (SELECT j AS k, value AS b FROM prm WHERE tensor = 'sm_b'),
+pre AS (SELECT px.image_id, w1.j, sum(px.x * w1.w) + any_value(b1.b) AS a
+        FROM px JOIN w1 USING (i) JOIN b1 USING (j) GROUP BY ALL),
+h AS (SELECT image_id, j, greatest(a, 0) AS h, a > 0 AS on FROM pre),
+z AS (SELECT h.image_id, w2.k, sum(h.h * w2.w) + any_value(b2.b) AS z
+      FROM h JOIN w2 USING (j) JOIN b2 USING (k) GROUP BY ALL),
+zs AS (SELECT *, exp(z - max(z) OVER (PARTITION BY image_id)) AS ez FROM z),
+p AS (SELECT image_id, k, ez / sum(ez) OVER (PARTITION BY image_id) AS p FROM zs),
+pt AS (SELECT p.image_id, p.p AS p_true FROM p JOIN imgs ON imgs.image_id = p.image_id AND p.k = imgs.label),
+dz AS (SELECT p.image_id, p.k, CASE WHEN pt.p_true >= 1e-10 THEN p.p - (p.k = imgs.label)::INT ELSE 0 END AS dz
+       FROM p JOIN pt USING (image_id) JOIN imgs USING (image_id)),
+dh AS (SELECT h.image_id, h.j, CASE WHEN h.on THEN sum(dz.dz * w2.w) ELSE 0 END AS dh
+       FROM h JOIN w2 USING (j) JOIN dz ON dz.image_id = h.image_id AND dz.k = w2.k
+       GROUP BY h.image_id, h.j, h.on)
+SELECT 'hid_w' AS tensor, CAST(px.i AS INTEGER) AS i, CAST(dh.j AS INTEGER) AS j, sum(px.x * dh.dh) AS grad
+FROM px JOIN dh USING (image_id) GROUP BY px.i, dh.j
+UNION ALL
+SELECT 'hid_b', 0, CAST(j AS INTEGER), sum(dh) FROM dh GROUP BY j
+UNION ALL
+SELECT 'sm_w', CAST(h.j AS INTEGER), CAST(dz.k AS INTEGER), sum(h.h * dz.dz) FROM h JOIN dz USING (image_id) GROUP BY h.j, dz.k
+UNION ALL
+SELECT 'sm_b', 0, CAST(k AS INTEGER), sum(dz) FROM dz GROUP BY k
+"""
+
+
 def mlp_gradient(spark: SparkSession, folder: str) -> DataFrame:
     """Gradient of the summed clipped loss over all training images at run 9000007, step 0."""
     p, _, _ = mlp.load_state(read_table(spark, folder, "mlp_params"), SMALL_RUN, 0)
     return mlp.gradient_table(_training_rows(spark, folder).select("label", "pixels"), p)
 
 
+MLP_ADAM_STEP_SQL = f"""
+WITH g AS ({MLP_GRADIENT_SQL}),
+s AS (SELECT tensor, i, j, any_value(value) AS value, any_value(m) AS m, any_value(v) AS v FROM mlp_params
+      WHERE run_id = {SMALL_RUN} AND step = 0 GROUP BY ALL),
+u AS (SELECT s.tensor, s.i, s.j, s.value, 0.9 * s.m + 0.1 * g.grad AS m, 0.999 * s.v + 0.001 * g.grad * g.grad AS v
+      FROM s JOIN g USING (tensor, i, j))
+SELECT CAST({SMALL_RUN} AS BIGINT) AS run_id, CAST(1 AS BIGINT) AS step, tensor, i, j,
+       value - 0.01 * sqrt(1 - 0.999) / (1 - 0.9) * m / (sqrt(v) + 1e-8) AS value, m, v
+FROM u
+"""
+
+
 def mlp_adam_step(spark: SparkSession, folder: str, lr: float = 0.01) -> DataFrame:
     """Exactly one full-batch Adam step from run 9000007's initial state."""
     p, m, v = mlp.load_state(read_table(spark, folder, "mlp_params"), SMALL_RUN, 0)

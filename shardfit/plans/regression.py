@@ -563,3 +563,42 @@ def checkpoint_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     usable = regression_data.usable_points(_points(spark, folder), MAIN_SERIES)
     saves = read_table(spark, folder, "linear_params").dropDuplicates(["run_id", "step"])
     return linear.evaluate_models(usable, saves)
+
+
+FIT_CONVERGENCE_REPORT_SQL = f"""
+WITH RECURSIVE {_USABLE},
+m AS (SELECT series_id, count(*) AS n, avg(x) AS mx, avg(y) AS my, avg(x * x) AS mxx,
+             avg(x * y) AS mxy, covar_pop(x, y) AS cxy, var_pop(x) AS vx FROM usable GROUP BY series_id),
+gd(series_id, step, w, b) AS (
+  SELECT series_id, 0, 0::DOUBLE, 0::DOUBLE FROM m
+  UNION ALL
+  SELECT gd.series_id, step + 1, w - 0.2::DOUBLE * (w * mxx + b * mx - mxy),
+         b - 0.2::DOUBLE * (w * mx + b - my)
+  FROM gd JOIN m USING (series_id) WHERE step < 30000),
+f AS (SELECT series_id, w, b FROM gd WHERE step = 30000),
+ls AS (SELECT series_id, n, CASE WHEN n < 2 OR vx = 0 THEN NULL ELSE cxy / vx END AS slope,
+              CASE WHEN n < 2 OR vx = 0 THEN NULL ELSE my - (cxy / vx) * mx END AS intercept FROM m)
+SELECT series_id, n, f.w AS weight, f.b AS bias, slope, intercept,
+       abs(f.w - slope) AS weight_gap, abs(f.b - intercept) AS bias_gap,
+       coalesce(abs(f.w - slope) <= 1e-3 AND abs(f.b - intercept) <= 1e-3, false) AS converged
+FROM f JOIN ls USING (series_id)
+"""
+
+
+def fit_convergence_report(spark: SparkSession, folder: str, steps: int = 30000, lr: float = 0.1,
+                           tolerance: float = 1e-3) -> DataFrame:
+    """Per series: the descent fit after 30,000 steps against the exact least-squares line.
+
+    A series converged when both parameters are within ``tolerance`` of the
+    least-squares values; a constant-x series has no least-squares line and
+    never counts as converged.
+    """
+    usable = regression_data.usable_points(_points(spark, folder)).persist()
+    fits = linear.full_batch_descent(linear.moments(usable, ["series_id"]), ["series_id"], lr, steps)
+    exact = linear.least_squares(usable, ["series_id"]).drop("n")
+    wg = F.abs(F.col("weight") - F.col("slope"))
+    bg = F.abs(F.col("bias") - F.col("intercept"))
+    return fits.join(exact, "series_id").select(
+        "series_id", "n", "weight", "bias", "slope", "intercept", wg.alias("weight_gap"), bg.alias("bias_gap"),
+        F.coalesce((wg <= tolerance) & (bg <= tolerance), F.lit(False)).alias("converged"),
+    )

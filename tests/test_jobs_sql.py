@@ -31,6 +31,7 @@ JOBS = [
     (regression, "linear_cluster_trace", "LINEAR_CLUSTER_TRACE_SQL"),
     (regression, "resume_linear_fit", "RESUME_LINEAR_FIT_SQL"),
     (regression, "checkpoint_loss_curve", "CHECKPOINT_LOSS_CURVE_SQL"),
+    (regression, "fit_convergence_report", "FIT_CONVERGENCE_REPORT_SQL"),
     (events, "events_gradient_check", "EVENTS_GRADIENT_CHECK_SQL"),
     (events, "events_minibatch_fit", "EVENTS_MINIBATCH_FIT_SQL"),
     (events, "events_two_shard_fit", "EVENTS_TWO_SHARD_FIT_SQL"),
@@ -44,6 +45,9 @@ JOBS = [
     (digits, "hidden_activations", "HIDDEN_ACTIVATIONS_SQL"),
     (digits, "mlp_predict", "MLP_PREDICT_SQL"),
     (digits, "cross_entropy_by_split", "CROSS_ENTROPY_BY_SPLIT_SQL"),
+    (digits, "mlp_checkpoint_eval", "MLP_CHECKPOINT_EVAL_SQL"),
+    (digits, "mlp_gradient", "MLP_GRADIENT_SQL"),
+    (digits, "mlp_adam_step", "MLP_ADAM_STEP_SQL"),
     (runs, "run_settings", "RUN_SETTINGS_SQL"),
     (runs, "run_lineage", "RUN_LINEAGE_SQL"),
     (runs, "run_final_state", "RUN_FINAL_STATE_SQL"),

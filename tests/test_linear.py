@@ -170,3 +170,13 @@ def test_evaluate_models_keeps_nonfinite(spark):
     got = {(r["run_id"], r["step"]): r["mse"] for r in linear.evaluate_models(rows, models).collect()}
     assert got[(1, 1)] == pytest.approx(((0.5 - 1.0) ** 2 + (0.25 - 2.0) ** 2) / 2)
     assert np.isnan(got[(1, 2)]) and np.isinf(got[(2, 1)])
+
+
+def test_save_and_load_linear(spark, scratch):
+    from shardfit.operators.checkpoints import load_linear_model, save_linear_model
+
+    path = f"{scratch}/linear"
+    save_linear_model(spark, path, 3, 100, 0.5, 1.0)
+    save_linear_model(spark, path, 3, 200, 0.6, 1.1)
+    assert load_linear_model(spark, path, 3) == (200, 0.6, 1.1)
+    assert load_linear_model(spark, path, 4) is None

@@ -137,3 +137,14 @@ def test_async_segments_use_stale_reads(spark, scratch):
     assert updates == 12
     for k in K.TENSORS:
         assert np.allclose(p[k], q[k], atol=1e-12)
+
+
+def test_save_and_load_classifier(spark, scratch):
+    p = K.init_params(6, 3, 2, seed=8)
+    m = {k: a + 1 for k, a in p.items()}
+    v = {k: a * 0 + 2 for k, a in p.items()}
+    path = f"{scratch}/saves"
+    mlp.save_classifier(spark, path, 7, 10, p, m, v)
+    mlp.save_classifier(spark, path, 7, 20, m, p, v)
+    step, q, qm, _ = mlp.load_classifier(spark, path, 7)
+    assert step == 20 and np.array_equal(q["hid_w"], m["hid_w"]) and np.array_equal(qm["sm_b"], p["sm_b"])

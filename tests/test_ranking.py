@@ -59,3 +59,13 @@ def test_shuffle_holds_each_row_once_per_epoch(spark):
     assert [i for _, i in first] != [i for _, i in second]
     spanning = {r["batch"] for r in rows if r["epoch"] == 0} & {r["batch"] for r in rows if r["epoch"] == 1}
     assert spanning  # batch 2 holds the end of epoch 0 and the start of epoch 1
+
+
+def test_repeated_key_spreads_over_ranges(spark):
+    # a third of the rows share one key
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id")).alias("k"))
+    ranked = with_position(df, ["k"], pos="pos", partitions=6)
+    rows = sorted((r["pos"], r["k"]) for r in ranked.collect())
+    assert [p for p, _ in rows] == list(range(3000))
+    keys = [k for _, k in rows]
+    assert keys == sorted(keys)
