@@ -140,3 +140,18 @@ def test_trace_progress_counts_distinct_lines(spark, scratch):
     assert got[1]["lines"] == 3 and got[1]["last_step"] == 3 and got[1]["latest_loss"] == 0.4
     assert got[1]["last_logged_at"].replace(tzinfo=None) == base + dt.timedelta(seconds=9)
     assert got[2]["latest_loss"] is None
+
+
+def test_feed_scoring_over_files(spark, scratch):
+    t = _feed_rows()
+    src = os.path.join(scratch, "src")
+    _write_parts(src, "xy_feed", t, [100, 250, 420])
+    out = feed.score_feed(stream_table(spark, src, "xy_feed", max_files_per_trigger=1),
+                          os.path.join(scratch, "s"), 0.5, 1.0)
+    d = t.to_pandas().sort_values(["arrived_at", "producer"]).drop_duplicates(["batch_id", "row_no"])
+    d["e"] = 0.5 * d["x"].astype(float) + 1.0 - d["y"].astype(float)
+    want = d.groupby("batch_id")["e"].agg(lambda e: float(np.mean(e * e)))
+    got = {r["batch_id"]: (r["n"], r["mse"]) for r in out.collect()}
+    assert set(got) == set(want.index)
+    for b, mse in want.items():
+        assert got[b][1] == pytest.approx(mse, abs=1e-12)
