@@ -380,10 +380,35 @@ def _evaluate_final(spark: SparkSession, rows: DataFrame, p: dict, step: int) ->
     )
 
 
+def _smallest_keys(keys: DataFrame, n_rows: int, needed: int, seed: int) -> DataFrame:
+    """Rows that can reach the first ``needed`` positions of epoch 0.
+
+    Those are the rows with the ``needed`` smallest shuffle keys; with the
+    md5 keys uniform, a threshold a little above ``needed / n`` of the key
+    range keeps them all plus a margin, checked by a count.  Ranking then
+    sorts about ``needed`` rows instead of the whole training set; the full
+    set is used when the margin falls short.
+    """
+    from shardfit.functions import hash_uint32
+
+    frac = min(1.0, needed / max(1, n_rows) * 1.2 + 1e-4)
+    threshold = int(frac * 4294967296)
+    kept = keys.where(hash_uint32(F.lit(seed), F.lit(0), F.col("image_id")) < F.lit(threshold)).persist()
+    if kept.count() >= needed:
+        return kept
+    kept.unpersist()
+    return keys
+
+
 def _shuffled_feed(train: DataFrame, n_rows: int, steps: int, batch_size: int, seed: int,
                    worker: int = 0, tick_offset: int = 0) -> DataFrame:
-    epochs = max(1, -(-steps * batch_size // max(1, n_rows)))
-    order = shuffled_batches(train.select("image_id"), "image_id", epochs, seed, batch_size)
+    """``step, worker, label, pixels`` rows of the first ``steps`` shuffled batches."""
+    needed = steps * batch_size
+    epochs = max(1, -(-needed // max(1, n_rows)))
+    keys = train.select("image_id")
+    if epochs == 1 and needed * 4 <= n_rows:
+        keys = _smallest_keys(keys, n_rows, needed, seed)
+    order = shuffled_batches(keys, "image_id", epochs, seed, batch_size)
     order = order.where(F.col("batch") < steps)
     return order.join(train.select("image_id", "label", "pixels"), "image_id").select(
         (F.col("batch") + F.lit(tick_offset)).alias("step"), F.lit(worker).alias("worker"),

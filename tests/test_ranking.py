@@ -69,3 +69,14 @@ def test_repeated_key_spreads_over_ranges(spark):
     assert [p for p, _ in rows] == list(range(3000))
     keys = [k for _, k in rows]
     assert keys == sorted(keys)
+
+
+def test_first_epoch_prefix_from_smallest_keys(spark):
+    from shardfit.plans.digits import _smallest_keys
+
+    keys = spark.range(20000).withColumnRenamed("id", "image_id")
+    full = shuffled_batches(keys, "image_id", 1, 42, 100).where(F.col("batch") < 30)
+    small = shuffled_batches(_smallest_keys(keys, 20000, 3000, 42), "image_id", 1, 42, 100).where(F.col("batch") < 30)
+    a = sorted((r["position"], r["image_id"]) for r in full.collect())
+    b = sorted((r["position"], r["image_id"]) for r in small.collect())
+    assert a == b and len(a) == 3000
