@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.operators import batching, linear, training_linear
+from shardfit.plans import regression
 from shardfit.operators.ranking import with_position
 from shardfit.operators.regression_data import event_examples
 from shardfit.plans.io import rows_df
@@ -117,6 +118,16 @@ def events_two_shard_fit(spark: SparkSession, folder: str, steps: int = 300, lr:
                     ["weight", "bias"])
 
 
+EVENTS_DATA_PARALLEL_FIT_SQL = f"""
+WITH RECURSIVE {_EVENTS_LAYOUT},
+sl AS (SELECT row_number() OVER (ORDER BY shard) - 1 AS k, shard, count(*) AS nb FROM m GROUP BY shard),
+{regression._TWO_SHARD_ROUNDS.format(L=50, R=3)}
+SELECT CAST(r - 1 AS INTEGER) AS round, CAST(r * 50 * 2 AS BIGINT) AS step, round(w0, 6) AS weight,
+       round(b0, 6) AS bias
+FROM gd WHERE i = 0 AND r > 0
+"""
+
+
 def events_data_parallel_fit(spark: SparkSession, folder: str, rounds: int = 3, local_steps: int = 50,
                              lr: float = 0.1) -> DataFrame:
     """Local steps per shard then a row-weighted average, three rounds."""

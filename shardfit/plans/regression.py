@@ -511,6 +511,48 @@ def fit_linear_async(spark: SparkSession, folder: str, steps: int = 30000, lr: f
     return rows_df(spark, [(updates, w, b)], "step bigint, weight double, bias double")
 
 
+_TWO_SHARD_ROUNDS = """gd(r, i, w0, b0, w1, b1) AS (
+  SELECT 0, 0, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE
+  UNION ALL
+  SELECT CASE WHEN i + 1 = {L} THEN r + 1 ELSE r END, CASE WHEN i + 1 = {L} THEN 0 ELSE i + 1 END,
+         CASE WHEN i + 1 = {L} THEN c0 * nw0 + (1 - c0) * nw1 ELSE nw0 END,
+         CASE WHEN i + 1 = {L} THEN c0 * nb0 + (1 - c0) * nb1 ELSE nb0 END,
+         CASE WHEN i + 1 = {L} THEN c0 * nw0 + (1 - c0) * nw1 ELSE nw1 END,
+         CASE WHEN i + 1 = {L} THEN c0 * nb0 + (1 - c0) * nb1 ELSE nb1 END
+  FROM (
+    SELECT gd.*, s0.nb * 100.0 / (s0.nb * 100.0 + s1.nb * 100.0) AS c0,
+           w0 - 0.2::DOUBLE * (w0 * m0.mxx + b0 * m0.mx - m0.mxy) AS nw0,
+           b0 - 0.2::DOUBLE * (w0 * m0.mx + b0 - m0.my) AS nb0,
+           w1 - 0.2::DOUBLE * (w1 * m1.mxx + b1 * m1.mx - m1.mxy) AS nw1,
+           b1 - 0.2::DOUBLE * (w1 * m1.mx + b1 - m1.my) AS nb1
+    FROM gd
+    JOIN sl s0 ON s0.k = 0 JOIN m m0 ON m0.shard = s0.shard AND m0.batch = (gd.r * {L} + gd.i) % s0.nb
+    JOIN sl s1 ON s1.k = 1 JOIN m m1 ON m1.shard = s1.shard AND m1.batch = (gd.r * {L} + gd.i) % s1.nb
+    WHERE gd.r < {R}) t)"""
+
+FIT_LINEAR_DATA_PARALLEL_SQL = f"""
+WITH RECURSIVE {_MAIN_LAYOUT},
+{_TWO_SHARD_ROUNDS.format(L=50, R=300)}
+SELECT CAST(r - 1 AS INTEGER) AS round, CAST(r * 50 * 2 AS BIGINT) AS step, w0 AS weight, b0 AS bias
+FROM gd WHERE i = 0 AND r > 0
+"""
+
+FIT_LINEAR_ASYNC_SQL = f"""
+WITH RECURSIVE {_MAIN_LAYOUT},
+gd(j, w, b) AS (
+  SELECT 0, 0::DOUBLE, 0::DOUBLE
+  UNION ALL
+  SELECT j + 1,
+         w - 0.2::DOUBLE * (w * m0.mxx + b * m0.mx - m0.mxy) - 0.2::DOUBLE * (w * m1.mxx + b * m1.mx - m1.mxy),
+         b - 0.2::DOUBLE * (w * m0.mx + b - m0.my) - 0.2::DOUBLE * (w * m1.mx + b - m1.my)
+  FROM gd
+  JOIN sl s0 ON s0.k = 0 JOIN m m0 ON m0.shard = s0.shard AND m0.batch = gd.j % s0.nb
+  JOIN sl s1 ON s1.k = 1 JOIN m m1 ON m1.shard = s1.shard AND m1.batch = gd.j % s1.nb
+  WHERE j < 15000)
+SELECT CAST(2 * j AS BIGINT) AS step, w AS weight, b AS bias FROM gd WHERE j = 15000
+"""
+
+
 RESUME_LINEAR_FIT_SQL = f"""
 WITH RECURSIVE {_MAIN_LAYOUT},
 start AS (SELECT step AS k, weight, bias FROM linear_params WHERE run_id = {RESUMED_RUN}

@@ -30,11 +30,14 @@ JOBS = [
     (regression, "linear_cluster_fit", "LINEAR_CLUSTER_FIT_SQL"),
     (regression, "linear_cluster_trace", "LINEAR_CLUSTER_TRACE_SQL"),
     (regression, "resume_linear_fit", "RESUME_LINEAR_FIT_SQL"),
+    (regression, "fit_linear_data_parallel", "FIT_LINEAR_DATA_PARALLEL_SQL"),
+    (regression, "fit_linear_async", "FIT_LINEAR_ASYNC_SQL"),
     (regression, "checkpoint_loss_curve", "CHECKPOINT_LOSS_CURVE_SQL"),
     (regression, "fit_convergence_report", "FIT_CONVERGENCE_REPORT_SQL"),
     (events, "events_gradient_check", "EVENTS_GRADIENT_CHECK_SQL"),
     (events, "events_minibatch_fit", "EVENTS_MINIBATCH_FIT_SQL"),
     (events, "events_two_shard_fit", "EVENTS_TWO_SHARD_FIT_SQL"),
+    (events, "events_data_parallel_fit", "EVENTS_DATA_PARALLEL_FIT_SQL"),
     (events, "lineitem_linear_fit", "LINEITEM_LINEAR_FIT_SQL"),
     (digits, "scale_pixels", "SCALE_PIXELS_SQL"),
     (digits, "one_hot_labels", "ONE_HOT_LABELS_SQL"),

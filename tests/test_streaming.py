@@ -118,6 +118,9 @@ def test_feed_upsert_first_delivery_wins(spark, scratch):
     assert rows[(2, 10)]["producer"] == 0
     again = feed.upsert_feed(stream_table(spark, src, "xy_feed"), state)
     assert again.count() == 499
+    whole = spark.read.parquet(os.path.join(src, "xy_feed.parquet"))
+    batch = {tuple(r) for r in feed.first_deliveries(feed._typed(whole)).collect()}
+    assert {tuple(r) for r in again.select(*feed.FEED_COLUMNS).collect()} == batch
 
 
 def test_trace_progress_counts_distinct_lines(spark, scratch):
