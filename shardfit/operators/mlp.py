@@ -45,6 +45,26 @@ def load_state(params: DataFrame, run_id: int, step: int):
     return state_from_pandas(pdf)
 
 
+def load_states(params: DataFrame) -> list:
+    """Every saved state in ``params`` as ``(run_id, step, params)``, read in one pass.
+
+    Raises when all saves together exceed ``MAX_PARAMS`` values.
+    """
+    sel = params.dropDuplicates(["run_id", "step", "tensor", "i", "j"]).select(
+        "run_id", "step", "tensor", "i", "j", "value")
+    count = sel.count()
+    if count > MAX_PARAMS:
+        raise ValueError(f"{count} saved parameters exceed the broadcast limit {MAX_PARAMS}")
+    pdf = sel.toPandas()
+    pdf["m"] = 0.0
+    pdf["v"] = 0.0
+    out = []
+    for (run_id, step), part in sorted(pdf.groupby(["run_id", "step"]), key=lambda kv: kv[0]):
+        p, _, _ = state_from_pandas(part)
+        out.append((int(run_id), int(step), p))
+    return out
+
+
 def state_from_pandas(pdf: pd.DataFrame):
     dims = {}
     for t in K.TENSORS:

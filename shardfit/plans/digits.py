@@ -222,13 +222,7 @@ def cross_entropy_by_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_states(spark: SparkSession, folder: str):
-    params = read_table(spark, folder, "mlp_params")
-    saves = params.select("run_id", "step").distinct().orderBy("run_id", "step").collect()
-    states = []
-    for r in saves:
-        p, _, _ = mlp.load_state(params, int(r["run_id"]), int(r["step"]))
-        states.append((int(r["run_id"]), int(r["step"]), p))
-    return states
+    return mlp.load_states(read_table(spark, folder, "mlp_params"))
 
 
 MLP_CHECKPOINT_EVAL_SQL = f"""
