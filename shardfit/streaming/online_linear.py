@@ -29,7 +29,6 @@ class OnlineState:
         self.root = root.rstrip("/")
         self.model = VersionedTable(spark, f"{self.root}/model")
         self.pending = VersionedTable(spark, f"{self.root}/pending")
-        self.batches = VersionedTable(spark, f"{self.root}/batches")
 
     def model_at(self, limit: int):
         df = self.model.read_at_most(limit)
@@ -137,79 +136,107 @@ def _row_bits(row_no: str = "row_no"):
     return lo, hi
 
 
-def feed_handler(state: OnlineState, lr: float, max_steps: int, rows_per_batch: int = 100):
-    """A batch is usable once finite rows cover every row number; applied by first arrival."""
+MODEL_WITH_IDS = "step bigint, weight double, bias double, last_batch_id bigint, applied array<bigint>"
+
+
+def _feed_rows_log(stream: DataFrame, rows_log: str, checkpoint: str, rows_per_batch: int) -> None:
+    """Usable feed rows, one per (batch_id, row_no), appended per micro-batch.
+
+    The stream's own state store remembers which keys were seen, so a
+    redelivery is dropped without reading earlier output.
+    """
+    usable = is_finite("x") & is_finite("y") & F.col("row_no").between(0, rows_per_batch - 1)
+    rows = stream.where(usable).select(
+        "batch_id", "row_no", F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")
+    ).dropDuplicates(["batch_id", "row_no"])
+
+    def keep(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{rows_log}/epoch={epoch:012d}")
+
+    drain(rows, keep, checkpoint)
+
+
+def _feed_summaries(stream: DataFrame, rows_per_batch: int) -> DataFrame:
+    """Per batch: coverage masks of usable row numbers and the first arrival (state store)."""
+    usable = is_finite("x") & is_finite("y") & F.col("row_no").between(0, rows_per_batch - 1)
+    lo, hi = _row_bits("row_no")
+    return stream.select(
+        "batch_id", "arrived_at",
+        F.when(usable, lo).otherwise(F.lit(0).cast("long")).alias("lo"),
+        F.when(usable, hi).otherwise(F.lit(0).cast("long")).alias("hi"),
+    ).groupBy("batch_id").agg(
+        F.bit_or("lo").alias("lo"), F.bit_or("hi").alias("hi"), F.min("arrived_at").alias("first_arrival"))
+
+
+def _complete(rows_per_batch: int):
+    return (F.bit_count("lo") == 64) & (F.bit_count("hi") == rows_per_batch - 64)
+
+
+def feed_handler(state: OnlineState, rows_log: str, lr: float, max_steps: int, rows_per_batch: int = 100):
+    """Apply, in order of first arrival, the batches whose rows just became complete.
+
+    Receives only the batches touched by the micro-batch (update mode) and
+    reads only their rows from the row log.
+    """
     spark = state.spark
-    full_hi = rows_per_batch - 64
+    batches_log = f"{state.root}/batches"
 
-    def handle(new: DataFrame, epoch: int) -> None:
+    def handle(touched: DataFrame, epoch: int) -> None:
         if state.model.has(epoch + 1):
             return
-        step, w, b, last = state.model_at(epoch)
-        usable = is_finite("x") & is_finite("y") & F.col("row_no").between(0, rows_per_batch - 1)
-        lo, hi = _row_bits("row_no")
-        fresh = new.select(
-            "batch_id", F.col("arrived_at").alias("_first"),
-            F.when(usable, lo).otherwise(F.lit(0).cast("long")).alias("lo"),
-            F.when(usable, hi).otherwise(F.lit(0).cast("long")).alias("hi"),
-        ).groupBy("batch_id").agg(
-            F.bit_or("lo").alias("lo"), F.bit_or("hi").alias("hi"), F.min("_first").alias("first_arrival"),
-        )
-        seen = state.batches.read_at_most(epoch)
-        summary = fresh if seen is None else seen.select("batch_id", "lo", "hi", "first_arrival", "applied").unionByName(
-            fresh.withColumn("applied", F.lit(False)))
-        if seen is None:
-            summary = summary.withColumn("applied", F.lit(False))
-        summary = summary.groupBy("batch_id").agg(
-            F.bit_or("lo").alias("lo"), F.bit_or("hi").alias("hi"), F.min("first_arrival").alias("first_arrival"),
-            F.max(F.col("applied").cast("int")).cast("boolean").alias("applied"),
-        ).persist()
-        complete = (F.bit_count("lo") == 64) & (F.bit_count("hi") == full_hi)
-        ready = summary.where(complete & ~F.col("applied")).orderBy("first_arrival", "batch_id").limit(
-            max(0, max_steps - step))
-        order = [int(r[0]) for r in ready.select("batch_id").collect()]
-        rows = new.where(usable).select("batch_id", "row_no", F.col("x").cast("double").alias("x"),
-                                        F.col("y").cast("double").alias("y"))
-        waiting = state.pending.read_at_most(epoch)
-        if waiting is not None:
-            rows = waiting.unionByName(rows)
-        rows = rows.dropDuplicates(["batch_id", "row_no"]).persist()
+        prev = state.model.read_at_most(epoch)
+        if prev is None:
+            step, w, b, last, applied = 0, 0.0, 0.0, None, []
+        else:
+            r = prev.collect()[0]
+            step, w, b, last = int(r["step"]), float(r["weight"]), float(r["bias"]), r["last_batch_id"]
+            applied = list(r["applied"] or [])
+        touched.write.mode("overwrite").parquet(f"{batches_log}/epoch={epoch:012d}")
+        logged = spark.read.parquet(f"{batches_log}/epoch={epoch:012d}")
+        order = []
+        if step < max_steps:
+            ready = logged.where(_complete(rows_per_batch))
+            if applied:
+                ready = ready.where(~F.col("batch_id").isin(applied))
+            got = ready.orderBy("first_arrival", "batch_id").limit(max_steps - step).select("batch_id").collect()
+            order = [int(x[0]) for x in got]
         moments = []
         if order:
-            got = {int(r["batch_id"]): r.asDict()
-                   for r in _moments(rows.where(F.col("batch_id").isin(order))).collect()}
-            moments = [got[i] for i in order]
+            rows = spark.read.parquet(rows_log).where(F.col("batch_id").isin(order))
+            found = {int(r["batch_id"]): r.asDict() for r in _moments(rows).collect()}
+            moments = [found[i] for i in order]
         step, w, b, trace = _apply(moments, step, w, b, lr, max_steps)
-        applied_now = [t[1] for t in trace]
-        if applied_now:
-            summary = summary.withColumn(
-                "applied", F.col("applied") | F.col("batch_id").isin(applied_now))
-        open_ids = summary.where(~F.col("applied")).select("batch_id")
-        keep = rows.join(open_ids, "batch_id") if step < max_steps else rows.limit(0)
-        state.pending.write_version(epoch + 1, keep)
-        state.batches.write_version(epoch + 1, summary)
+        applied += [t[1] for t in trace]
+        last = trace[-1][1] if trace else last
         state.write_trace(epoch + 1, trace)
-        new_last = applied_now[-1] if applied_now else last
-        state.model.write_version(epoch + 1, spark.createDataFrame([(step, w, b, new_last)], MODEL_SCHEMA))
-        rows.unpersist()
-        summary.unpersist()
+        state.model.write_version(
+            epoch + 1, spark.createDataFrame([(step, w, b, last, applied)], MODEL_WITH_IDS))
 
     return handle
 
 
-def fit_feed_online(stream: DataFrame, state_dir: str, lr: float = 0.1, max_steps: int = 100):
+def fit_feed_online(stream: DataFrame, state_dir: str, lr: float = 0.1, max_steps: int = 100,
+                    rows_per_batch: int = 100):
     """Drain the arrival feed into the online model.
 
-    Returns ``(step, weight, bias, last_batch_id, batches_skipped)`` where
-    skipped counts batch ids seen that never became usable.
+    Two streaming queries over the same source: the first appends usable rows
+    to a row log, the second follows per-batch coverage and applies batches
+    as they complete.  Returns ``(step, weight, bias, last_batch_id,
+    batches_skipped)`` where skipped counts batch ids seen that never became
+    usable.
     """
     spark = stream.sparkSession
     state = OnlineState(spark, state_dir)
-    drain(stream, feed_handler(state, lr, max_steps), f"{state_dir}/_stream")
+    rows_log = f"{state_dir}/rows"
+    _feed_rows_log(stream, rows_log, f"{state_dir}/_rows_stream", rows_per_batch)
+    drain(_feed_summaries(stream, rows_per_batch), feed_handler(state, rows_log, lr, max_steps, rows_per_batch),
+          f"{state_dir}/_stream", output_mode="update")
     step, w, b, last = state.model_at(1 << 62)
-    summary = state.batches.read()
+    from shardfit.session import path_exists
+
     skipped = 0
-    if summary is not None:
-        skipped = summary.where(~((F.bit_count("lo") == 64) & (F.bit_count("hi") == 100 - 64))).count()
+    if path_exists(spark, f"{state_dir}/batches"):
+        latest = spark.read.parquet(f"{state_dir}/batches").groupBy("batch_id").agg(
+            F.bit_or("lo").alias("lo"), F.bit_or("hi").alias("hi"))
+        skipped = latest.where(~_complete(rows_per_batch)).count()
     return step, w, b, last, skipped
-

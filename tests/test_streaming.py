@@ -158,3 +158,22 @@ def test_feed_scoring_over_files(spark, scratch):
     assert set(got) == set(want.index)
     for b, mse in want.items():
         assert got[b][1] == pytest.approx(mse, abs=1e-12)
+
+
+def test_online_feed_restart_equals_uninterrupted(spark, scratch):
+    t = _feed_rows()
+    cuts = [120, 300, 450]
+    whole = os.path.join(scratch, "whole")
+    _write_parts(whole, "xy_feed", t, cuts)
+    straight = online_linear.fit_feed_online(stream_table(spark, whole, "xy_feed", max_files_per_trigger=1),
+                                             os.path.join(scratch, "s1"))
+    part = os.path.join(scratch, "part")
+    _write_parts(part, "xy_feed", t.slice(0, 300), [120])
+    state = os.path.join(scratch, "s2")
+    online_linear.fit_feed_online(stream_table(spark, part, "xy_feed", max_files_per_trigger=1), state)
+    root = os.path.join(part, "xy_feed.parquet")
+    pq.write_table(t.slice(300, 150), os.path.join(root, "part-100.parquet"))
+    pq.write_table(t.slice(450), os.path.join(root, "part-101.parquet"))
+    resumed = online_linear.fit_feed_online(stream_table(spark, part, "xy_feed", max_files_per_trigger=1), state)
+    assert resumed[0] == straight[0] and resumed[3:] == straight[3:]
+    assert resumed[1] == pytest.approx(straight[1], abs=1e-12) and resumed[2] == pytest.approx(straight[2], abs=1e-12)
