@@ -28,7 +28,6 @@ class OnlineState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.model = VersionedTable(spark, f"{self.root}/model")
-        self.pending = VersionedTable(spark, f"{self.root}/pending")
 
     def model_at(self, limit: int):
         df = self.model.read_at_most(limit)
@@ -75,53 +74,53 @@ def _moments(df: DataFrame, key: str = "batch_id") -> list:
 # ---------------------------------------------------------------- events: batches of 100 ids
 
 
+def _event_batches(stream: DataFrame, batch_size: int) -> DataFrame:
+    """Per event batch (``event_id div batch_size``): row count and the five means, in the state store."""
+    x = F.col("value").cast("double") / F.lit(100.0)
+    y = x * F.lit(0.68) + F.lit(1.2) + (F.col("user_id") % 11 - 5).cast("double") / F.lit(100.0)
+    rows = stream.where(
+        F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("value").isNotNull()
+    ).select(F.expr(f"event_id div {batch_size}").alias("batch_id"), x.alias("x"), y.alias("y"))
+    return rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"),
+        F.avg(F.col("x") * F.col("x")).alias("mean_xx"), F.avg(F.col("x") * F.col("y")).alias("mean_xy"),
+        F.avg(F.col("y") * F.col("y")).alias("mean_yy"),
+    )
+
+
 def events_handler(state: OnlineState, lr: float, max_steps: int, batch_size: int = 100):
-    """Batches are ``event_id div 100``; one holding exactly 100 rows is applied once, ascending."""
+    """Batches are ``event_id div 100``; one holding exactly 100 rows is applied once, ascending.
+
+    Receives only the batches the micro-batch touched (update mode), each with
+    its moments over all rows seen so far.
+    """
     spark = state.spark
 
-    def handle(new: DataFrame, epoch: int) -> None:
+    def handle(touched: DataFrame, epoch: int) -> None:
         if state.model.has(epoch + 1):
             return
         step, w, b, last = state.model_at(epoch)
-        rows = new.where(
-            F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("value").isNotNull()
-        ).select(
-            F.expr(f"event_id div {batch_size}").alias("batch_id"),
-            (F.col("value").cast("double") / 100.0).alias("x"),
-            ((F.col("value").cast("double") / 100.0) * F.lit(0.68) + F.lit(1.2)
-             + (F.col("user_id") % 11 - 5).cast("double") / 100.0).alias("y"),
-        )
-        waiting = state.pending.read_at_most(epoch)
-        if waiting is not None:
-            rows = waiting.unionByName(rows)
-        rows = rows.persist()
-        counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-        floor = -1 if last is None else int(last)
-        ready = counts.where((F.col("n") == batch_size) & (F.col("batch_id") > floor))
-        ready = ready.orderBy("batch_id").limit(max(0, max_steps - step))
-        ids = [int(r[0]) for r in ready.select("batch_id").collect()]
         moments = []
-        if ids:
-            got = {int(r["batch_id"]): r.asDict() for r in _moments(rows.where(F.col("batch_id").isin(ids))).collect()}
-            moments = [got[i] for i in sorted(ids)]
+        if step < max_steps:
+            floor = -1 if last is None else int(last)
+            ready = touched.where((F.col("n") == batch_size) & (F.col("batch_id") > floor))
+            moments = [r.asDict() for r in ready.orderBy("batch_id").limit(max_steps - step).collect()]
         step, w, b, trace = _apply(moments, step, w, b, lr, max_steps)
         new_last = trace[-1][1] if trace else last
-        cut = -1 if new_last is None else int(new_last)
-        keep = rows.join(counts.where(F.col("n") < batch_size), "batch_id").where(F.col("batch_id") > cut)
-        state.pending.write_version(epoch + 1, keep.select("batch_id", "x", "y"))
         state.write_trace(epoch + 1, trace)
         state.model.write_version(
             epoch + 1, spark.createDataFrame([(step, w, b, new_last)], MODEL_SCHEMA))
-        rows.unpersist()
 
     return handle
 
 
-def fit_events_online(stream: DataFrame, state_dir: str, lr: float = 0.1, max_steps: int = 100):
+def fit_events_online(stream: DataFrame, state_dir: str, lr: float = 0.1, max_steps: int = 100,
+                      batch_size: int = 100):
     """Drain an events stream into the online model; returns ``(step, weight, bias)``."""
     spark = stream.sparkSession
     state = OnlineState(spark, state_dir)
-    drain(stream, events_handler(state, lr, max_steps), f"{state_dir}/_stream")
+    drain(_event_batches(stream, batch_size), events_handler(state, lr, max_steps, batch_size),
+          f"{state_dir}/_stream", output_mode="update")
     step, w, b, _ = state.model_at(1 << 62)
     return step, w, b
 
