@@ -77,12 +77,28 @@ def loss_and_gradient(x: np.ndarray, labels: np.ndarray, p: dict):
 
 
 def adam_step(p: dict, m: dict, v: dict, g: dict, t: int, lr: float) -> None:
-    """One Adam update in place; ``t`` counts updates from 1."""
+    """One Adam update in place; ``t`` counts updates from 1.
+
+    The arrays of ``p``, ``m`` and ``v`` are overwritten, so they must be
+    writable arrays the caller owns (``unflatten`` always returns copies).
+    The arithmetic is m = 0.9·m + 0.1·g, v = 0.999·v + 0.001·g·g and
+    p = p − α·m / (√v + 1e-8), evaluated in that order.
+    """
     alpha = lr * np.sqrt(1.0 - 0.999 ** t) / (1.0 - 0.9 ** t)
     for k in TENSORS:
-        m[k] = 0.9 * m[k] + 0.1 * g[k]
-        v[k] = 0.999 * v[k] + 0.001 * g[k] * g[k]
-        p[k] = p[k] - alpha * m[k] / (np.sqrt(v[k]) + 1e-8)
+        gk, mk, vk, pk = g[k], m[k], v[k], p[k]
+        tmp = np.multiply(gk, 0.1)
+        mk *= 0.9
+        mk += tmp
+        np.multiply(gk, 0.001, out=tmp)
+        tmp *= gk
+        vk *= 0.999
+        vk += tmp
+        den = np.sqrt(vk)
+        den += 1e-8
+        np.multiply(mk, alpha, out=tmp)
+        tmp /= den
+        pk -= tmp
 
 
 def flatten(d: dict) -> np.ndarray:
@@ -93,6 +109,6 @@ def unflatten(vec: np.ndarray, like: dict) -> dict:
     out, at = {}, 0
     for k in TENSORS:
         size = int(np.prod(like[k].shape))
-        out[k] = np.asarray(vec[at: at + size], dtype=np.float64).reshape(like[k].shape)
+        out[k] = np.array(vec[at: at + size], dtype=np.float64).reshape(like[k].shape)
         at += size
     return out
