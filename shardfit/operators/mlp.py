@@ -330,8 +330,8 @@ def fit_full_batch(df: DataFrame, params: dict, lr: float, steps: int, m=None, v
     parameters, so the lineage never grows.  Returns ``(params, m, v, losses)``.
     """
     p = {k: a.copy() for k, a in params.items()}
-    m = m or K.zeros_like(p)
-    v = v or K.zeros_like(p)
+    m = {k: a.copy() for k, a in m.items()} if m else K.zeros_like(p)
+    v = {k: a.copy() for k, a in v.items()} if v else K.zeros_like(p)
     losses = []
     for t in range(first_t, first_t + int(steps)):
         loss, _, g = gradient_sums(df, p)
