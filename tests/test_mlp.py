@@ -148,3 +148,26 @@ def test_save_and_load_classifier(spark, scratch):
     mlp.save_classifier(spark, path, 7, 20, m, p, v)
     step, q, qm, _ = mlp.load_classifier(spark, path, 7)
     assert step == 20 and np.array_equal(q["hid_w"], m["hid_w"]) and np.array_equal(qm["sm_b"], p["sm_b"])
+
+
+def test_unflatten_copies_and_adam_matches_formula():
+    p = K.init_params(6, 5, 4, seed=2)
+    vec = K.flatten(p)
+    kept = vec.copy()
+    q = K.unflatten(vec, p)
+    assert not any(np.shares_memory(q[k], vec) for k in K.TENSORS)
+    rng = np.random.default_rng(5)
+    g = {k: rng.normal(size=a.shape) for k, a in q.items()}
+    m = {k: rng.normal(size=a.shape) for k, a in q.items()}
+    v = {k: rng.random(size=a.shape) for k, a in q.items()}
+    want = {}
+    alpha = 0.01 * np.sqrt(1 - 0.999 ** 3) / (1 - 0.9 ** 3)
+    for k in K.TENSORS:
+        mk = 0.9 * m[k] + 0.1 * g[k]
+        vk = 0.999 * v[k] + 0.001 * g[k] * g[k]
+        want[k] = (q[k] - alpha * mk / (np.sqrt(vk) + 1e-8), mk, vk)
+    K.adam_step(q, m, v, g, 3, 0.01)
+    assert np.array_equal(vec, kept)
+    for k in K.TENSORS:
+        assert np.array_equal(q[k], want[k][0])
+        assert np.array_equal(m[k], want[k][1]) and np.array_equal(v[k], want[k][2])
