@@ -1,5 +1,7 @@
 import datetime as dt
+import itertools
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,27 @@ from shardfit.sources.tables import stream_table
 from shardfit.streaming import feed, online_linear
 
 
+_ARRIVALS = itertools.count()
+_FIRST_ARRIVAL = time.time() - 10_000
+
+
+def _arrive(table, path):
+    """Write a stream input file with its own, later modification time.
+
+    A file stream takes new files oldest first; files written within the same
+    millisecond would otherwise arrive in listing order.
+    """
+    pq.write_table(table, path)
+    t = _FIRST_ARRIVAL + next(_ARRIVALS)
+    os.utime(path, (t, t))
+
+
 def _write_parts(folder, name, table, cuts):
     root = os.path.join(folder, f"{name}.parquet")
     os.makedirs(root, exist_ok=True)
     start = 0
     for i, end in enumerate(cuts + [table.num_rows]):
-        pq.write_table(table.slice(start, end - start), os.path.join(root, f"part-{i:03d}.parquet"))
+        _arrive(table.slice(start, end - start), os.path.join(root, f"part-{i:03d}.parquet"))
         start = end
 
 
@@ -51,8 +68,8 @@ def test_online_events_over_files_restart_and_replay(spark, scratch):
     stream = stream_table(spark, src, "events", max_files_per_trigger=1)
     online_linear.fit_events_online(stream, state)
     # more files arrive; the same state folder resumes where it stopped
-    pq.write_table(t.slice(450, 400), os.path.join(src, "events.parquet", "part-100.parquet"))
-    pq.write_table(t.slice(850), os.path.join(src, "events.parquet", "part-101.parquet"))
+    _arrive(t.slice(450, 400), os.path.join(src, "events.parquet", "part-100.parquet"))
+    _arrive(t.slice(850), os.path.join(src, "events.parquet", "part-101.parquet"))
     stream = stream_table(spark, src, "events", max_files_per_trigger=1)
     step, w, b = online_linear.fit_events_online(stream, state)
     want = _events_answer(t)
@@ -172,8 +189,8 @@ def test_online_feed_restart_equals_uninterrupted(spark, scratch):
     state = os.path.join(scratch, "s2")
     online_linear.fit_feed_online(stream_table(spark, part, "xy_feed", max_files_per_trigger=1), state)
     root = os.path.join(part, "xy_feed.parquet")
-    pq.write_table(t.slice(300, 150), os.path.join(root, "part-100.parquet"))
-    pq.write_table(t.slice(450), os.path.join(root, "part-101.parquet"))
+    _arrive(t.slice(300, 150), os.path.join(root, "part-100.parquet"))
+    _arrive(t.slice(450), os.path.join(root, "part-101.parquet"))
     resumed = online_linear.fit_feed_online(stream_table(spark, part, "xy_feed", max_files_per_trigger=1), state)
     assert resumed[0] == straight[0] and resumed[3:] == straight[3:]
     assert resumed[1] == pytest.approx(straight[1], abs=1e-12) and resumed[2] == pytest.approx(straight[2], abs=1e-12)
