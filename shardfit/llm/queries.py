@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.llm import quality, rules
+from shardfit.llm import language, pieces, quality, rules, urls, warc
 from shardfit.llm.statistics import with_counts
 from shardfit.llm.tables import agreed_labels, crc_is, documents, saved
+from shardfit.session import new_run_dir
 from shardfit.sources.tables import read_table
 
 
@@ -35,3 +36,51 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), rules.rejected_by(learned).alias("rule"),
     ).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of the labelled ones."""
+    docs = documents(spark, folder).withColumn("held_out", crc_is("doc_id", 4, 2))
+    samples = language.sample(docs.where(~F.col("held_out")))
+    return language.predict(docs, samples, ["doc_id", "held_out"])
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a SentencePiece vocabulary, and decode it again."""
+    rows = pieces.tokenize(documents(spark, folder), ["doc_id"])
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "agrees",
+    )
+
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules_table = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(read_table(spark, folder, "pages"), rules_table, ["page_id"])
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back from them.
+
+    The digest and size of a response are taken from its payload, those of a
+    revisit from its header.
+    """
+    path = new_run_dir(spark, "page-archive")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    warc.write(warc.deduplicated(pages, "page_id", "html"), path, "page_id", "html", "url")
+    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    digest = F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(F.sha1("payload"))
+    return warc.read(spark, path).select(
+        number("record_id").alias("page_id"), F.col("size").alias("payload_bytes"), digest.alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"),
+    )
