@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shardfit.llm.text import raw_bytes, text_slices
 
@@ -201,7 +202,7 @@ def tokenize(docs: DataFrame, keep: list[str], text: str = "text", model: str |
         proto = file.read()
     shared = docs.sparkSession.sparkContext.broadcast(proto)
     data = docs.select(*keep, F.col(text).alias("_text"))
-    schema = data.drop("_text").schema.add("ids", "array<int>").add("decoded", "string").add("agrees", "boolean")
+    schema = data.drop("_text").schema.add("ids", T.ArrayType(T.IntegerType())).add("decoded", "string").add("agrees", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.llm import language, pieces, quality, rules, urls, warc
+from shardfit.llm import chat, decontamination, language, pieces, quality, rules, urls, warc
 from shardfit.llm.statistics import with_counts
 from shardfit.llm.tables import agreed_labels, crc_is, documents, saved
 from shardfit.session import new_run_dir
@@ -84,3 +84,21 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
         number("record_id").alias("page_id"), F.col("size").alias("payload_bytes"), digest.alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage's id."""
+    return decontamination.contaminated(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def formatted_conversations(events: DataFrame) -> DataFrame:
+    """Rebuild and render conversations; describe them as read back from the rendered text."""
+    rendered = chat.render(chat.reconstruct(events))
+    told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    rows = rendered.select("conversation", "formatted", chat.turns(F.col("formatted")).alias("turns"), chat.loss_text(F.col("formatted"), F.col("loss")).alias("trained"))
+    return rows.select(
+        F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
