@@ -8,11 +8,11 @@ each hit the two texts are laid side by side and compared word by word.  A
 document holds an item if, in some stretch of ``STRETCH`` words of the item (or
 the whole of a shorter one), at least ``share`` of the words agree.
 
-The benchmark's seeds are broadcast if there are at most ``BROADCAST_SEEDS``
-of them; larger benchmarks are joined by a shuffle.  Only hits carry text on.
+The benchmark's seeds are broadcast if there are at most ``BROADCAST_ROWS`` of
+them, and so are the hits; larger ones are joined by a shuffle.
 
 Null and empty texts, and texts of under eight words, hold no seed and match
-nothing.  Repeated rows with equal ids give one result.
+nothing.  Repeated rows with equal ids give one result, rows with a null id none.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardfit.llm.tables import saved
+
 MASKS = ("11011011", "11100111", "10111101")
 SPAN = len(MASKS[0])
 STRETCH = 20
-BROADCAST_SEEDS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -61,21 +63,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     stretch, one row per pair.
     """
     items = benchmark.select(F.col(item).alias("_item"), _words(F.col(item_text)).alias("words")).distinct()
-    seeds = _seeds(items, "_at").select("seed", "_item", "_at", F.col("words").alias("_item_words"))
-    if seeds.count() <= BROADCAST_SEEDS:
+    seeds = _seeds(items, "_at").select("seed", "_item", "_at")
+    if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
-    ours = _seeds(docs.select(F.col(key).alias("_doc"), _words(F.col(text)).alias("words")), "_place")
-    # Hits keep only the words beside the item, once for each way the texts lie
-    # side by side.  The words are aggregated values, not keys, so that the costly
-    # comparison stays behind this step and only narrow rows leave the join.
-    shift = F.col("_place") - F.col("_at")
-    beside = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("_item_words"))
-    hits = ours.join(seeds, "seed").select("_doc", "_item", "_item_words", F.least(shift, F.lit(0)).alias("_shift"), beside.alias("_beside"))
-    hits = hits.groupBy("_doc", "_item", "_shift", F.xxhash64("_beside", "_item_words").alias("_pair")).agg(
-        F.first("_beside").alias("_beside"), F.first("_item_words").alias("_item_words")
-    )
-    agreeing, compared = _best_stretch(F.col("_beside"), F.col("_item_words"), F.col("_shift"))
-    found = hits.select("_doc", "_item", agreeing.alias("agreeing"), compared.alias("compared"))
+    ours = docs.select(F.col(key).alias("_doc"), _words(F.col(text)).alias("words")).where("_doc is not null")
+    shift = (F.col("_place") - F.col("_at")).alias("_shift")
+    # only ids, seeds and places go through the join, so its rows stay small
+    hits = saved(_seeds(ours, "_place").select("_doc", "_place", "seed").join(seeds, "seed").select("_doc", "_item", shift).distinct(), "leak-hits")
+    if hits.count() <= BROADCAST_ROWS:
+        hits = F.broadcast(hits)
+    beside = ours.join(hits, "_doc").join(items.withColumnRenamed("words", "_item_words"), "_item")
+    agreeing, compared = _best_stretch(F.col("words"), F.col("_item_words"), F.col("_shift"))
+    found = beside.select("_doc", "_item", agreeing.alias("agreeing"), compared.alias("compared"))
     return (
         found.where(F.col("agreeing") >= share * F.col("compared"))
         .groupBy(F.col("_doc").alias(key), F.col("_item").alias(item))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.llm import chat, decontamination, language, pieces, quality, rules, urls, warc
+from shardfit.llm import chat, decontamination, language, near_duplicates, pieces, quality, rules, urls, warc
 from shardfit.llm.statistics import with_counts
 from shardfit.llm.tables import agreed_labels, crc_is, documents, saved
 from shardfit.session import new_run_dir
@@ -102,3 +102,8 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
         F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose four-word shingles have a similarity of at least 0.85."""
+    return near_duplicates.join(documents(spark, folder), width=4, percent=85)
