@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.llm import chat, decontamination, language, near_duplicates, pieces, quality, rules, urls, warc
+from shardfit.llm import chat, decontamination, language, likelihood, near_duplicates, pieces, quality, rules, urls, warc
 from shardfit.llm.statistics import with_counts
 from shardfit.llm.tables import agreed_labels, crc_is, documents, saved
 from shardfit.session import new_run_dir
@@ -107,3 +109,24 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose four-word shingles have a similarity of at least 0.85."""
     return near_duplicates.join(documents(spark, folder), width=4, percent=85)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them.
+
+    ``base_score`` is that of a word model with add-one smoothing, for comparison.
+    """
+    docs = documents(spark, folder).withColumn("held_out", crc_is("doc_id", 7, 2)).withColumn("train", ~F.col("held_out"))
+    model = likelihood.read_model()
+    counts = saved(likelihood.word_counts(docs, "text", "train"), "word-counts")
+    ends = docs.where("train").count()
+    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
+    tokens, kinds = tokens + ends, kinds + (ends > 0)
+    base = lambda n: F.log10((n + 1) / F.lit(float(tokens + kinds + 1)))
+    words = saved(likelihood.scored_words(counts, tokens, kinds - (ends > 0), model).withColumn("base", base(F.col("n"))), "word-scores")
+    rows = likelihood.document_scores(docs, ["doc_id", "held_out"], "text", words, "base")
+    return rows.select(
+        "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"), (F.col("n_known") + int(ends > 0)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + base(F.lit(ends))).alias("base_score"),
+        ((F.col("score") + F.lit(log((ends or 1) / (tokens + 1)))) / log(10)).alias("score"),
+    )
