@@ -72,7 +72,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     hits = saved(_seeds(ours, "_place").select("_doc", "_place", "seed").join(seeds, "seed").select("_doc", "_item", shift).distinct(), "leak-hits")
     if hits.count() <= BROADCAST_ROWS:
         hits = F.broadcast(hits)
-    beside = ours.join(hits, "_doc").join(items.withColumnRenamed("words", "_item_words"), "_item")
+    # only documents with a hit are cut into words again
+    again = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).join(hits, "_doc").withColumn("words", _words(F.col("_text")))
+    beside = again.join(items.withColumnRenamed("words", "_item_words"), "_item")
     agreeing, compared = _best_stretch(F.col("words"), F.col("_item_words"), F.col("_shift"))
     found = beside.select("_doc", "_item", agreeing.alias("agreeing"), compared.alias("compared"))
     return (

@@ -44,10 +44,22 @@ MOST_MATCHES = 4
 BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 1_000
 BROADCAST_IDS = 2_000_000
-_CHUNKS = 64
+_CHUNKS = 8
 _DENSE = 40  # shingles in more sets of a block than this are counted by matrix products
 
 
+BITS = 52
+"""Bits of a shingle's hash."""
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of few enough texts to number them in the bits that a hash leaves free."""
+    most = (1 << (64 - BITS)) - 1
+    for part in text_slices(batch, "text"):
+        for start in range(0, part.num_rows, most):
+            yield part.slice(start, most)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, sorted in each, and each text's offset."""
     words = Words(texts)
@@ -60,12 +72,13 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             runs = np.append(runs, windows(hashes, size)[words.first[short]] ^ np.uint64(size))
             owner = np.append(owner, short)
-    order = np.lexsort((runs, owner))
-    runs, owner = runs[order], owner[order]
-    new = np.ones(len(runs), bool)
-    new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
-    sizes = np.bincount(owner[new], minlength=len(texts))
-    return runs[new], np.concatenate(([0], np.cumsum(sizes)))
+    # text and hash share one number, so that one plain sort puts both in order
+    keys = np.sort(owner.astype(np.uint64) << np.uint64(BITS) | runs >> np.uint64(64 - BITS))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    keys = keys[new]
+    borders = np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(BITS)
+    return keys & np.uint64((1 << BITS) - 1), np.searchsorted(keys, borders)
 
 
 def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,7 +91,7 @@ def _fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+    return (shingles >> np.uint64(BITS - FREQUENCY_BITS)).astype(np.int64)
 
 
 def frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
@@ -88,9 +101,9 @@ def frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, np.uint32)
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                cells, times = np.unique(_cells(shingle_sets(part["text"], width)[0]), return_counts=True)
-                total[cells] += times.astype(np.uint32)
+            for part in _slices(batch):
+                cells = _cells(shingle_sets(part["text"], width)[0])
+                total += np.bincount(cells, minlength=len(total)).astype(np.uint32)
         for chunk in range(_CHUNKS):
             cells = total[chunk * size : (chunk + 1) * size]
             if cells.any():
@@ -125,7 +138,10 @@ def _ordered(shingles: np.ndarray, offsets: np.ndarray, counts: np.ndarray, perc
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     seen = counts[_cells(shingles)].astype(np.int64)
-    order = np.lexsort((shingles, seen, owner))
+    # by document, then by frequency in steps of an eighth of a doubling, then by hash
+    level = np.minimum(8 * np.log2(1.0 + seen), 255).astype(np.uint64)
+    low = np.uint64(BITS - 8)
+    order = np.argsort(owner.astype(np.uint64) << np.uint64(BITS) | level << low | shingles >> np.uint64(8))
     need = -(-percent * sizes // 100)
     plain = np.where(sizes > 0, sizes - need + 1, 0)
     rank = np.arange(len(owner)) - offsets[owner]
@@ -143,7 +159,7 @@ def _prints(docs: DataFrame, key: str, text: str, width: int, percent: int, shar
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.frombuffer(shared.value, np.uint32)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in _slices(batch):
                 shingles, offsets = shingle_sets(part["text"], width)
                 sizes = np.diff(offsets)
                 sums = _fingerprints(shingles, offsets)
@@ -170,8 +186,8 @@ def _clusters(prints: DataFrame, percent: int) -> DataFrame:
     posts = prints.select(F.explode("prefix").alias("shingle"), "size", node.alias("node"))
     order = Window.partitionBy("shingle").orderBy("size", "node")
     gap = F.coalesce(100 * F.lag("size").over(order) < percent * F.col("size"), F.lit(True))
-    chained = posts.withColumn("chain", F.sum(gap.cast("int")).over(order))
-    hubs = chained.withColumn("hub", F.first("node").over(Window.partitionBy("shingle", "chain").orderBy("size", "node")))
+    first = posts.withColumn("first", F.when(gap, F.col("node")))
+    hubs = first.withColumn("hub", F.last("first", ignorenulls=True).over(order))
     return components(hubs.where("node <> hub").select("hub", "node").distinct(), "hub", "node")
 
 
@@ -265,7 +281,7 @@ def _compared(texts: DataFrame, width: int, percent: int, shared) -> DataFrame:
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.frombuffer(shared.value, np.uint32)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in _slices(batch):
                 shingles, offsets = shingle_sets(part["text"], width)
                 ordered, plain, matches = _ordered(shingles, offsets, counts, percent)
                 packed = pa.LargeBinaryArray.from_buffers(

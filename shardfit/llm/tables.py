@@ -52,3 +52,15 @@ def clear_names(taken: Iterable[str], *wanted: str) -> list[str]:
         taken.add(name.lower())
         out.append(name)
     return out
+
+
+BROADCAST_IDS = 2_000_000
+"""Lists of ids up to this length are broadcast; longer ones are joined by a shuffle."""
+
+
+def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows whose key is not among ``ids``; rows with a null key stay."""
+    gone = saved(ids.select(key).distinct(), "removed-ids")
+    if gone.count() <= BROADCAST_IDS:
+        gone = F.broadcast(gone)
+    return docs.join(gone, key, "left_anti")
