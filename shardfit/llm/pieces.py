@@ -114,11 +114,17 @@ def _vocabulary(model: bytes) -> Vocabulary:
 
 def _merge(vocabulary: Vocabulary, symbols: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge all units side by side; returns each symbol left and its place."""
-    place = np.arange(len(symbols))
-    done: list[tuple[np.ndarray, np.ndarray]] = []
+    if not len(symbols):
+        return symbols, symbols
+    place, done = np.arange(len(symbols)), []
+    rank, joined = np.full(len(symbols), _NONE), np.zeros(len(symbols), np.int64)
+    changed = np.arange(len(symbols))
     while len(symbols):
-        rank, joined = vocabulary.ranks_of(symbols[:-1], symbols[1:])
-        rank = np.append(np.where(unit[:-1] == unit[1:], rank, _NONE), _NONE)
+        # look up the pairs that begin at new symbols or end with them
+        pair = changed[changed < len(symbols) - 1]
+        rank[changed] = _NONE
+        found, joined[pair] = vocabulary.ranks_of(symbols[pair], symbols[pair + 1])
+        rank[pair] = np.where(unit[pair] == unit[pair + 1], found, _NONE)
         first = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
         best = np.minimum.reduceat(rank, first)
         open_ = best < _NONE
@@ -126,11 +132,12 @@ def _merge(vocabulary: Vocabulary, symbols: np.ndarray, unit: np.ndarray) -> tup
         again = np.repeat(open_, sizes)
         done.append((place[~again], symbols[~again]))
         hit = np.flatnonzero(rank == np.repeat(np.where(open_, best, -1), sizes))
-        _, leftmost = np.unique(unit[hit], return_index=True)
-        at = hit[leftmost]
+        at = hit[np.append(True, unit[hit[1:]] != unit[hit[:-1]])] if len(hit) else hit
         symbols[at] = joined[at]
         again[at + 1] = False
-        symbols, unit, place = symbols[again], unit[again], place[again]
+        new = (np.cumsum(again) - 1)[at]
+        changed = np.concatenate((new, new[new > 0] - 1))
+        symbols, unit, place, rank, joined = (x[again] for x in (symbols, unit, place, rank, joined))
     places, values = (np.concatenate(x) for x in zip(*done))
     order = np.argsort(places)
     return places[order], values[order]
@@ -209,13 +216,12 @@ def tokenize(docs: DataFrame, keep: list[str], text: str = "text", model: str |
         for batch in batches:
             for part in text_slices(batch, "_text"):
                 ids, offsets = encode(part["_text"], vocabulary)
-                own = np.split(ids, offsets[1:-1])
+                own = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
                 theirs = vocabulary.library.encode(part["_text"].fill_null("").to_pylist(), num_threads=1)
-                agrees = [len(a) == len(b) and bool((a == np.array(b, np.int64)).all()) for a, b in zip(own, theirs)]
+                agrees = [a == b for a, b in zip(own, theirs)]
                 if not all(agrees):
-                    own = [a if same else np.array(b, np.int64) for a, b, same in zip(own, theirs, agrees)]
-                    ids, offsets = np.concatenate(own), np.concatenate(([0], np.cumsum([len(a) for a in own])))
-                decoded = vocabulary.library.decode([a.tolist() for a in own], num_threads=1)
+                    ids, offsets = np.concatenate(theirs, dtype=np.int64, casting="unsafe"), np.concatenate(([0], np.cumsum([len(b) for b in theirs])))
+                decoded = vocabulary.library.decode(theirs, num_threads=1)
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
                 columns = [part[c] for c in keep] + [lists, pa.array(decoded, pa.string()), pa.array(agrees)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
