@@ -40,7 +40,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = agreed_labels(read_table(spark, sf_dir, "labels"), "quality")
     learned = rules.learn(with_counts(docs, ["doc_id"]).join(labels, "doc_id"))
     repeated = 100 * F.col("n_repeat_words") > 30 * F.col("n_words")
-    return with_counts(docs, COLUMNS).where(rules.rejected_by(learned).isNull() & ~repeated).select(*COLUMNS)
+    # the columns travel as one, as a count may have the name of one of them
+    rows = with_counts(docs.select("text", F.struct(*COLUMNS).alias("row")), ["row"])
+    return rows.where(rules.rejected_by(learned).isNull() & ~repeated).select("row.*")
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
