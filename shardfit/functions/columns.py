@@ -27,7 +27,7 @@ def affine(c: Column | str, slope: float, intercept: float) -> Column:
 
 def normalized_text(c: Column | str) -> Column:
     """Trim surrounding white space and lower-case; null stays null."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(F.trim(_col(c), F.lit(" \t\n\r\f\v")))
 
 
 def one_hot(label: Column | str, classes: int = 10) -> Column:

@@ -26,9 +26,10 @@ def image_status(images: DataFrame) -> DataFrame:
     bad_size (not 28×28), no_label, bad_label (outside 0–9).  The split is
     trimmed and lower-cased; null stays null.
     """
-    d = distinct_images(images.select("image_id", "split", "label", "height", "width", "pixels"))
+    # the length is taken first, so that no image is shuffled for a status
+    d = distinct_images(images.select("image_id", "split", "label", "height", "width", F.length("pixels").alias("bytes")))
     status = (
-        F.when(F.length("pixels") != F.col("height") * F.col("width"), F.lit("short_pixels"))
+        F.when(F.col("bytes") != F.col("height") * F.col("width"), F.lit("short_pixels"))
         .when((F.col("height") != SIDE) | (F.col("width") != SIDE), F.lit("bad_size"))
         .when(F.col("label").isNull(), F.lit("no_label"))
         .when((F.col("label") < 0) | (F.col("label") >= CLASSES), F.lit("bad_label"))
@@ -48,21 +49,27 @@ def labelled(images: DataFrame) -> DataFrame:
     return well_formed(images.where(F.col("label").between(0, CLASSES - 1)))
 
 
-def holdout_split(images: DataFrame) -> DataFrame:
+def holdout_split(images: DataFrame, pixels: bool = True) -> DataFrame:
     """Usable non-test images with ``pos`` and split train or validation.
 
     Candidates are ranked by image_id; the first ``v`` are validation, where
     ``v = 5000`` from 60,000 candidates on and ``floor(n / 12)`` below.
-    Carries image_id, label and pixels along.
+    Returns image_id, label, pos and split.  Only ids and labels are ranked;
+    with ``pixels`` the images are joined back afterwards.
     """
-    cand = labelled(images).where(
+    ok = (F.col("height") == SIDE) & (F.col("width") == SIDE) & (F.length("pixels") == PIXELS)
+    usable = images.where(ok & F.col("label").between(0, CLASSES - 1)).where(
         normalized_text("split").isNull() | (normalized_text("split") != F.lit("test"))
-    ).select("image_id", "label", "pixels")
+    )
+    cand = distinct_images(usable.select("image_id", "label"))
     ranked = with_position(cand, ["image_id"], pos="pos", total="_n")
     v = F.when(F.col("_n") >= 60000, F.lit(5000)).otherwise(F.expr("_n div 12"))
-    return ranked.withColumn(
+    split = ranked.withColumn(
         "split", F.when(F.col("pos") < v, F.lit("validation")).otherwise(F.lit("train"))
     ).drop("_n")
+    if not pixels:
+        return split
+    return split.join(distinct_images(usable.select("image_id", "pixels")), "image_id")
 
 
 def training_set(images: DataFrame) -> DataFrame:

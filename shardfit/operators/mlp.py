@@ -45,24 +45,31 @@ def load_state(params: DataFrame, run_id: int, step: int):
     return state_from_pandas(pdf)
 
 
-def load_states(params: DataFrame) -> list:
-    """Every saved state in ``params`` as ``(run_id, step, params)``, read in one pass.
+def load_states(params: DataFrame, limit: int = MAX_PARAMS):
+    """Saved states in ``params`` as lists of ``(run_id, step, params)``.
 
-    Raises when all saves together exceed ``MAX_PARAMS`` values.
+    Each list holds at most ``limit`` values, so any number of saves can be
+    scored one list after another.  Raises when a single save is larger.
     """
     sel = params.dropDuplicates(["run_id", "step", "tensor", "i", "j"]).select(
         "run_id", "step", "tensor", "i", "j", "value")
-    count = sel.count()
-    if count > MAX_PARAMS:
-        raise ValueError(f"{count} saved parameters exceed the broadcast limit {MAX_PARAMS}")
-    pdf = sel.toPandas()
-    pdf["m"] = 0.0
-    pdf["v"] = 0.0
-    out = []
-    for (run_id, step), part in sorted(pdf.groupby(["run_id", "step"]), key=lambda kv: kv[0]):
-        p, _, _ = state_from_pandas(part)
-        out.append((int(run_id), int(step), p))
-    return out
+    chunks, room = [], 0
+    for r in sel.groupBy("run_id", "step").count().orderBy("run_id", "step").collect():
+        if r["count"] > limit:
+            raise ValueError(f"state of {r['count']} parameters exceeds the broadcast limit {limit}")
+        if r["count"] > room:
+            chunks.append([])
+            room = limit
+        chunks[-1].append((r["run_id"], r["step"]))
+        room -= r["count"]
+    for saves in chunks:
+        # saves are in order, so a chunk is a range of (run_id, step)
+        key, ends = F.struct("run_id", "step"), [F.struct(F.lit(a).alias("run_id"), F.lit(b).alias("step")) for a, b in (saves[0], saves[-1])]
+        pdf = sel.where((key >= ends[0]) & (key <= ends[1])).toPandas()
+        pdf["m"] = 0.0
+        pdf["v"] = 0.0
+        yield [(int(run_id), int(step), state_from_pandas(part)[0])
+               for (run_id, step), part in sorted(pdf.groupby(["run_id", "step"]), key=lambda kv: kv[0])]
 
 
 def state_from_pandas(pdf: pd.DataFrame):
@@ -187,9 +194,12 @@ def evaluate(df: DataFrame, states: list, by: str = "split") -> DataFrame:
             groups = batch.column(0).to_pylist()
             keys = pd.Series(groups)
             runs, steps, gs, ns, ces = [], [], [], [], []
+            inputs = {}
             for run_id, step, p in models:
                 width = int(p["hid_w"].shape[0])
-                x = feature_matrix(batch, width)
+                x = inputs.setdefault(width, None)
+                if x is None:
+                    x = inputs[width] = feature_matrix(batch, width)
                 _, probs = K.forward(x, p)
                 losses = K.row_losses(probs, labels)
                 sums = pd.Series(losses).groupby(keys, dropna=False).agg(["count", "sum"])
@@ -212,6 +222,15 @@ def evaluate(df: DataFrame, states: list, by: str = "split") -> DataFrame:
     )
 
 
+def evaluate_saves(df: DataFrame, params: DataFrame, by: str = "split", limit: int = MAX_PARAMS) -> DataFrame:
+    """``evaluate`` for every saved state, in chunks of at most ``limit`` values."""
+    out = None
+    for states in load_states(params, limit):
+        part = evaluate(df, states, by)
+        out = part if out is None else out.unionByName(part)
+    return evaluate(df, [], by) if out is None else out
+
+
 # ---------------------------------------------------------------- gradients
 
 

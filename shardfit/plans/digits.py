@@ -126,7 +126,7 @@ SELECT image_id, pos, split FROM held
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Usable non-test images: the first 5,000 by id (a twelfth when few) validate."""
-    return digits.holdout_split(_images(spark, folder)).select("image_id", "pos", "split")
+    return digits.holdout_split(_images(spark, folder), pixels=False).select("image_id", "pos", "split")
 
 
 SHUFFLED_BATCHES_SQL = f"""
@@ -143,7 +143,7 @@ SELECT epoch, image_id, CAST(position // 100 AS BIGINT) AS batch FROM o WHERE po
 
 def shuffled_batches_job(spark: SparkSession, folder: str, epochs: int = 2, seed: int = 42) -> DataFrame:
     """Training rows in a fresh seeded order each epoch, cut into 100-row batches."""
-    train = digits.holdout_split(_images(spark, folder)).where(F.col("split") == "train")
+    train = digits.holdout_split(_images(spark, folder), pixels=False).where(F.col("split") == "train")
     out = shuffled_batches(train.select("image_id"), "image_id", epochs, seed, 100)
     return out.select("epoch", "image_id", "batch")
 
@@ -221,10 +221,6 @@ def cross_entropy_by_split(spark: SparkSession, folder: str) -> DataFrame:
     return mlp.evaluate(rows, [(SCORING_RUN, SCORING_STEP, p)]).select("split", "n", "cross_entropy")
 
 
-def _all_states(spark: SparkSession, folder: str):
-    return mlp.load_states(read_table(spark, folder, "mlp_params"))
-
-
 MLP_CHECKPOINT_EVAL_SQL = f"""
 WITH {_HOLDOUT},
 imgs AS (SELECT image_id, label, split, pixels FROM held),
@@ -249,7 +245,7 @@ GROUP BY p.run_id, p.step, imgs.split
 def mlp_checkpoint_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved classifier state evaluated on the train and validation splits."""
     rows = digits.holdout_split(_images(spark, folder)).select("split", "label", "pixels")
-    return mlp.evaluate(rows, _all_states(spark, folder)).select(
+    return mlp.evaluate_saves(rows, read_table(spark, folder, "mlp_params")).select(
         "run_id", "step", "split", "n", "cross_entropy"
     )
 

@@ -1,10 +1,11 @@
-"""Online linear regression: one gradient step per newly complete batch.
-
-Micro-batch ``k`` reads the state written after micro-batch ``k − 1`` (model,
-rows of batches still waiting, batch summaries), applies the batches that are
-now complete in the prescribed order, and writes version ``k + 1`` of every
-state table.  Updates run on the driver over batch moments only: at most
-``max_steps`` rows of five numbers each.
+"""Online linear regression: one gradient step per complete batch.
+
+The model is that of the first ``max_steps`` complete batches in the prescribed
+order, whatever the order in which the stream brought them.  Every micro-batch
+adds one summary row for each batch that it touched.  The wanted order follows
+from these summaries; updates that agree with the last version stay as they
+are, and the fit goes on from the first one that differs.  Each update is one
+row of the saved model: step, batch, parameters and the batch's means.
 """
 
 from __future__ import annotations
@@ -14,54 +15,68 @@ from pyspark.sql import functions as F
 
 from shardfit.functions import is_finite
 from shardfit.operators.linear import batch_loss
+from shardfit.session import path_exists
 from shardfit.sources.versioned import VersionedTable
 from shardfit.streaming.runner import drain
 
-MODEL_SCHEMA = "step bigint, weight double, bias double, last_batch_id bigint"
-TRACE_SCHEMA = "step bigint, batch_id bigint, loss double, weight double, bias double"
+MEANS = ["mean_x", "mean_y", "mean_xx", "mean_xy", "mean_yy"]
+UPDATE_SCHEMA = "step bigint, batch_id bigint, loss double, weight double, bias double, " + ", ".join(
+    f"{c} double" for c in MEANS)
 
 
 class OnlineState:
-    """The state tables of one online fit under ``root``."""
+    """The saved updates of one online fit under ``root``, and its batch summaries."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.model = VersionedTable(spark, f"{self.root}/model")
+        self.batches = f"{self.root}/batches"
 
-    def model_at(self, limit: int):
+    def updates(self, limit: int = 1 << 62) -> list[dict]:
+        """Updates saved by version ``limit`` or the newest before it, in order."""
         df = self.model.read_at_most(limit)
-        if df is None:
-            return 0, 0.0, 0.0, None
-        r = df.collect()[0]
-        return int(r["step"]), float(r["weight"]), float(r["bias"]), r["last_batch_id"]
-
-    def trace(self) -> DataFrame:
-        path = f"{self.root}/trace"
-        from shardfit.session import path_exists
-
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], TRACE_SCHEMA)
-        return self.spark.read.parquet(path).select("step", "batch_id", "loss", "weight", "bias")
+        return [] if df is None else [r.asDict() for r in df.orderBy("step").collect()]
 
-    def write_trace(self, version: int, rows: list) -> None:
-        df = self.spark.createDataFrame(rows, TRACE_SCHEMA)
-        df.write.mode("overwrite").parquet(f"{self.root}/trace/v={version:08d}")
+    def last(self) -> tuple[int, float, float, int | None]:
+        """Steps taken, weight, bias and the last batch applied."""
+        done = self.updates()
+        return (done[-1]["step"], done[-1]["weight"], done[-1]["bias"], done[-1]["batch_id"]) if done else (0, 0.0, 0.0, None)
 
-
-def _apply(moment_rows, step, w, b, lr, max_steps):
-    """Sequential updates over ordered batch moments; returns new state and trace."""
-    trace = []
+    def trace(self) -> DataFrame:
+        df = self.model.read()
+        df = self.spark.createDataFrame([], UPDATE_SCHEMA) if df is None else df
+        return df.select("step", "batch_id", "loss", "weight", "bias")
+
+    def summarize(self, touched: DataFrame, epoch: int) -> DataFrame:
+        """Add the summaries of a micro-batch; returns those of this and earlier ones."""
+        touched.write.mode("overwrite").parquet(f"{self.batches}/epoch={epoch:012d}")
+        return self.spark.read.parquet(self.batches).where(F.col("epoch") <= epoch)
+
+    def save(self, version: int, batches: list[dict], lr: float) -> None:
+        """Fit the given batches in their order and save every update as a row."""
+        done = self.updates(version - 1)
+        same = 0
+        while same < min(len(done), len(batches)) and all(done[same][c] == batches[same][c] for c in ("batch_id", *MEANS)):
+            same += 1
+        rows = done[:same]
+        start = (rows[-1]["step"], rows[-1]["weight"], rows[-1]["bias"]) if rows else (0, 0.0, 0.0)
+        rows += _apply(batches[same:], *start, lr)
+        names = ["step", "batch_id", "loss", "weight", "bias", *MEANS]
+        self.model.write_version(version, self.spark.createDataFrame([tuple(r[c] for c in names) for r in rows], UPDATE_SCHEMA))
+
+
+def _apply(batches: list[dict], step: int, w: float, b: float, lr: float) -> list[dict]:
+    """Sequential updates over ordered batch means."""
+    out = []
     rate2 = 2.0 * lr
-    for r in moment_rows:
-        if step >= max_steps:
-            break
+    for r in batches:
         loss = float(batch_loss(r, w, b))
         w, b = (w - rate2 * (w * r["mean_xx"] + b * r["mean_x"] - r["mean_xy"]),
                 b - rate2 * (w * r["mean_x"] + b - r["mean_y"]))
         step += 1
-        trace.append((step, int(r["batch_id"]), loss, w, b))
-    return step, w, b, trace
+        out.append(r | {"step": step, "loss": loss, "weight": w, "bias": b})
+    return out
 
 
 def _moments(df: DataFrame, key: str = "batch_id") -> list:
@@ -89,27 +104,20 @@ def _event_batches(stream: DataFrame, batch_size: int) -> DataFrame:
 
 
 def events_handler(state: OnlineState, lr: float, max_steps: int, batch_size: int = 100):
-    """Batches are ``event_id div 100``; one holding exactly 100 rows is applied once, ascending.
+    """Apply the first ``max_steps`` batches of exactly ``batch_size`` rows by ascending id.
 
     Receives only the batches the micro-batch touched (update mode), each with
-    its moments over all rows seen so far.
+    its means over all rows seen so far.  A batch that gets a row too many is
+    taken out again.
     """
-    spark = state.spark
 
     def handle(touched: DataFrame, epoch: int) -> None:
         if state.model.has(epoch + 1):
             return
-        step, w, b, last = state.model_at(epoch)
-        moments = []
-        if step < max_steps:
-            floor = -1 if last is None else int(last)
-            ready = touched.where((F.col("n") == batch_size) & (F.col("batch_id") > floor))
-            moments = [r.asDict() for r in ready.orderBy("batch_id").limit(max_steps - step).collect()]
-        step, w, b, trace = _apply(moments, step, w, b, lr, max_steps)
-        new_last = trace[-1][1] if trace else last
-        state.write_trace(epoch + 1, trace)
-        state.model.write_version(
-            epoch + 1, spark.createDataFrame([(step, w, b, new_last)], MODEL_SCHEMA))
+        seen = state.summarize(touched, epoch)
+        newest = seen.groupBy("batch_id").agg(F.max_by(F.struct("n", *MEANS), "epoch").alias("s")).select("batch_id", "s.*")
+        ready = newest.where(F.col("n") == batch_size).orderBy("batch_id").limit(max_steps)
+        state.save(epoch + 1, [r.asDict() for r in ready.select("batch_id", *MEANS).collect()], lr)
 
     return handle
 
@@ -117,12 +125,10 @@ def events_handler(state: OnlineState, lr: float, max_steps: int, batch_size: in
 def fit_events_online(stream: DataFrame, state_dir: str, lr: float = 0.1, max_steps: int = 100,
                       batch_size: int = 100):
     """Drain an events stream into the online model; returns ``(step, weight, bias)``."""
-    spark = stream.sparkSession
-    state = OnlineState(spark, state_dir)
+    state = OnlineState(stream.sparkSession, state_dir)
     drain(_event_batches(stream, batch_size), events_handler(state, lr, max_steps, batch_size),
           f"{state_dir}/_stream", output_mode="update")
-    step, w, b, _ = state.model_at(1 << 62)
-    return step, w, b
+    return state.last()[:3]
 
 
 # ---------------------------------------------------------------- feed: batches keyed by batch_id
@@ -135,9 +141,6 @@ def _row_bits(row_no: str = "row_no"):
     return lo, hi
 
 
-MODEL_WITH_IDS = "step bigint, weight double, bias double, last_batch_id bigint, applied array<bigint>"
-
-
 def _feed_rows_log(stream: DataFrame, rows_log: str, checkpoint: str, rows_per_batch: int) -> None:
     """Usable feed rows, one per (batch_id, row_no), appended per micro-batch.
 
@@ -171,45 +174,30 @@ def _complete(rows_per_batch: int):
     return (F.bit_count("lo") == 64) & (F.bit_count("hi") == rows_per_batch - 64)
 
 
+def _summed(seen: DataFrame) -> DataFrame:
+    """Coverage and first arrival of each batch over all micro-batches."""
+    return seen.groupBy("batch_id").agg(
+        F.bit_or("lo").alias("lo"), F.bit_or("hi").alias("hi"), F.min("first_arrival").alias("first_arrival"))
+
+
 def feed_handler(state: OnlineState, rows_log: str, lr: float, max_steps: int, rows_per_batch: int = 100):
-    """Apply, in order of first arrival, the batches whose rows just became complete.
+    """Apply the first ``max_steps`` batches with all their rows, by first arrival.
 
-    Receives only the batches touched by the micro-batch (update mode) and
-    reads only their rows from the row log.
+    Receives only the batches touched by the micro-batch (update mode), and
+    reads from the row log only the rows of batches that were not applied before.
     """
     spark = state.spark
-    batches_log = f"{state.root}/batches"
 
     def handle(touched: DataFrame, epoch: int) -> None:
         if state.model.has(epoch + 1):
             return
-        prev = state.model.read_at_most(epoch)
-        if prev is None:
-            step, w, b, last, applied = 0, 0.0, 0.0, None, []
-        else:
-            r = prev.collect()[0]
-            step, w, b, last = int(r["step"]), float(r["weight"]), float(r["bias"]), r["last_batch_id"]
-            applied = list(r["applied"] or [])
-        touched.write.mode("overwrite").parquet(f"{batches_log}/epoch={epoch:012d}")
-        logged = spark.read.parquet(f"{batches_log}/epoch={epoch:012d}")
-        order = []
-        if step < max_steps:
-            ready = logged.where(_complete(rows_per_batch))
-            if applied:
-                ready = ready.where(~F.col("batch_id").isin(applied))
-            got = ready.orderBy("first_arrival", "batch_id").limit(max_steps - step).select("batch_id").collect()
-            order = [int(x[0]) for x in got]
-        moments = []
-        if order:
-            rows = spark.read.parquet(rows_log).where(F.col("batch_id").isin(order))
-            found = {int(r["batch_id"]): r.asDict() for r in _moments(rows).collect()}
-            moments = [found[i] for i in order]
-        step, w, b, trace = _apply(moments, step, w, b, lr, max_steps)
-        applied += [t[1] for t in trace]
-        last = trace[-1][1] if trace else last
-        state.write_trace(epoch + 1, trace)
-        state.model.write_version(
-            epoch + 1, spark.createDataFrame([(step, w, b, last, applied)], MODEL_WITH_IDS))
+        ready = _summed(state.summarize(touched, epoch)).where(_complete(rows_per_batch))
+        order = [int(r[0]) for r in ready.orderBy("first_arrival", "batch_id").limit(max_steps).select("batch_id").collect()]
+        found = {r["batch_id"]: r for r in state.updates(epoch)}
+        if new := [i for i in order if i not in found]:
+            rows = spark.read.parquet(rows_log).where(F.col("batch_id").isin(new))
+            found |= {int(r["batch_id"]): r.asDict() for r in _moments(rows).collect()}
+        state.save(epoch + 1, [found[i] for i in order], lr)
 
     return handle
 
@@ -230,12 +218,7 @@ def fit_feed_online(stream: DataFrame, state_dir: str, lr: float = 0.1, max_step
     _feed_rows_log(stream, rows_log, f"{state_dir}/_rows_stream", rows_per_batch)
     drain(_feed_summaries(stream, rows_per_batch), feed_handler(state, rows_log, lr, max_steps, rows_per_batch),
           f"{state_dir}/_stream", output_mode="update")
-    step, w, b, last = state.model_at(1 << 62)
-    from shardfit.session import path_exists
-
     skipped = 0
-    if path_exists(spark, f"{state_dir}/batches"):
-        latest = spark.read.parquet(f"{state_dir}/batches").groupBy("batch_id").agg(
-            F.bit_or("lo").alias("lo"), F.bit_or("hi").alias("hi"))
-        skipped = latest.where(~_complete(rows_per_batch)).count()
-    return step, w, b, last, skipped
+    if path_exists(spark, state.batches):
+        skipped = _summed(spark.read.parquet(state.batches)).where(~_complete(rows_per_batch)).count()
+    return *state.last(), skipped

@@ -194,3 +194,41 @@ def test_online_feed_restart_equals_uninterrupted(spark, scratch):
     resumed = online_linear.fit_feed_online(stream_table(spark, part, "xy_feed", max_files_per_trigger=1), state)
     assert resumed[0] == straight[0] and resumed[3:] == straight[3:]
     assert resumed[1] == pytest.approx(straight[1], abs=1e-12) and resumed[2] == pytest.approx(straight[2], abs=1e-12)
+
+
+def test_online_events_do_not_depend_on_arrival(spark, scratch):
+    t = _events()
+    want = _events_answer(t)
+    for name, parts in (("low", [t.slice(0, 500), t.slice(500)]), ("high", [t.slice(500), t.slice(0, 500)])):
+        root = os.path.join(scratch, name, "events.parquet")
+        os.makedirs(root)
+        for i, part in enumerate(parts):
+            _arrive(part, os.path.join(root, f"part-{i}.parquet"))
+        stream = stream_table(spark, os.path.join(scratch, name), "events", max_files_per_trigger=1)
+        step, w, b = online_linear.fit_events_online(stream, os.path.join(scratch, name, "state"))
+        assert step == want[0]
+        assert w == pytest.approx(want[1], abs=1e-12) and b == pytest.approx(want[2], abs=1e-12)
+
+
+def test_online_events_drop_a_batch_that_gets_a_row_too_many(spark, scratch):
+    t = _events(300)
+    extra = pa.table({"event_id": [150], "user_id": [1], "value": [5.0]})
+    root = os.path.join(scratch, "events.parquet")
+    os.makedirs(root)
+    _arrive(t, os.path.join(root, "part-0.parquet"))
+    _arrive(extra, os.path.join(root, "part-1.parquet"))
+    stream = stream_table(spark, scratch, "events", max_files_per_trigger=1)
+    step, w, b = online_linear.fit_events_online(stream, os.path.join(scratch, "state"))
+    want = _events_answer(pa.concat_tables([t, extra.cast(t.schema)]))
+    assert step == want[0] == 2
+    assert w == pytest.approx(want[1], abs=1e-12) and b == pytest.approx(want[2], abs=1e-12)
+
+
+def test_online_feed_order_does_not_depend_on_files(spark, scratch):
+    for name, cuts in (("one", []), ("four", [120, 300, 450])):
+        src = os.path.join(scratch, name)
+        _write_parts(src, "xy_feed", _feed_rows(), cuts)
+        state = os.path.join(scratch, name, "state")
+        online_linear.fit_feed_online(stream_table(spark, src, "xy_feed", max_files_per_trigger=1), state)
+        trace = online_linear.OnlineState(spark, state).trace().orderBy("step").collect()
+        assert [r["batch_id"] for r in trace] == [1, 2, 4, 5]
