@@ -1,18 +1,22 @@
 """Finding benchmark passages in training documents with spaced seeds.
 
 Texts become words: lower-cased runs of letters and digits.  A seed looks at
-eight consecutive words through a fixed mask that ignores two of them, so it
-also matches where one of the ignored words was replaced.  Seeds of all
-benchmark positions are joined with those of all document positions.  Around
-each hit the two texts are laid side by side and compared word by word.  A
-document holds an item if, in some stretch of ``STRETCH`` words of the item (or
-the whole of a shorter one), at least ``share`` of the words agree.
+four words through a fixed mask that ignores some between them, so it also
+matches where ignored words were replaced.  Seeds of all benchmark positions are
+joined with those of all document positions.  Around each hit the two texts are
+laid side by side and compared word by word.  A document holds an item if, in
+some stretch of ``STRETCH`` words of the item (or the whole of a shorter one), at
+least ``share`` of the words agree.
+
+The masks are chosen together: wherever the replaced words stand, a stretch of
+which 70 % agree has a seed in common with the document.  So no copy is missed
+for a ``share`` of 0.7 or more; with a smaller one some may be.
 
 The benchmark's seeds are broadcast if there are at most ``BROADCAST_ROWS`` of
 them, and so are the hits; larger ones are joined by a shuffle.
 
-Null and empty texts, and texts of under eight words, hold no seed and match
-nothing.  Repeated rows with equal ids give one result, rows with a null id none.
+Null and empty texts match nothing, nor do items of under ``LEAST`` words.
+Repeated rows with equal ids give one result, rows with a null id none.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ from pyspark.sql import functions as F
 
 from shardfit.llm.tables import saved
 
-MASKS = ("11011011", "11100111", "10111101")
-SPAN = len(MASKS[0])
+MASKS = ("1111", "11011", "110101", "11100001")
+LEAST = 8
 STRETCH = 20
 BROADCAST_ROWS = 1_000_000
 
@@ -35,15 +39,18 @@ def _words(text: Column) -> Column:
 
 
 def _seeds(rows: DataFrame, place: str) -> DataFrame:
-    """One row per position and mask: the place and the hash of the words seen."""
-    last = F.size("words") - SPAN
+    """One row per position and mask that fits there: the place and the hash of the words seen."""
+    last = F.size("words") - min(map(len, MASKS))
     at = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     placed = rows.select("*", F.explode(at).alias(place))
     seen = [
-        F.xxhash64(F.lit(number), *[F.col("words")[F.col(place) + k] for k, bit in enumerate(mask) if bit == "1"])
+        F.when(
+            F.col(place) + len(mask) <= F.size("words"),
+            F.xxhash64(F.lit(number), *[F.get("words", F.col(place) + k) for k, bit in enumerate(mask) if bit == "1"]),
+        )
         for number, mask in enumerate(MASKS)
     ]
-    return placed.select("*", F.explode(F.array(*seen)).alias("seed"))
+    return placed.select("*", F.explode(F.array(*seen)).alias("seed")).where("seed is not null")
 
 
 def _best_stretch(ours: Column, item: Column, shift: Column) -> tuple[Column, Column]:
@@ -62,7 +69,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     Returns ``key``, ``item``, ``agreeing`` and ``compared`` words of the best
     stretch, one row per pair.
     """
-    items = benchmark.select(F.col(item).alias("_item"), _words(F.col(item_text)).alias("words")).distinct()
+    items = benchmark.select(F.col(item).alias("_item"), _words(F.col(item_text)).alias("words")).where(F.size("words") >= LEAST).distinct()
     seeds = _seeds(items, "_at").select("seed", "_item", "_at")
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)

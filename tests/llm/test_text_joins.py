@@ -91,6 +91,24 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (5, 0)]
 
 
+def test_benchmark_passages_with_every_fourth_word_replaced(spark):
+    draw = random.Random(8)
+    items = [draw.choices([f"w{k}" for k in range(3000)], k=n) for n in (8, 16, 20, 60)]
+    docs = [["other" if k % 4 == 3 else w for k, w in enumerate(item)] for item in items]
+    table = lambda rows, key: spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(rows)], f"{key} long, text string")
+    found = decontamination.contaminated(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.agreeing, r.compared) for r in found) == [(0, 0, 6, 8), (1, 1, 12, 16), (2, 2, 15, 20), (3, 3, 15, 20)]
+
+
+def test_seeds_hit_every_accepted_pattern_of_replaced_words():
+    for width in range(decontamination.LEAST, decontamination.STRETCH + 1):
+        seeds = [sum(1 << (at + k) for k, bit in enumerate(mask) if bit == "1")
+                 for mask in decontamination.MASKS for at in range(width - len(mask) + 1)]
+        for replaced in itertools.combinations(range(width), 3 * width // 10):
+            gone = sum(1 << k for k in replaced)
+            assert any(not seed & gone for seed in seeds), (width, replaced)
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("Example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("b.org", "/x", "allow"), ("b.org", "/x", "block")]
     want = {
