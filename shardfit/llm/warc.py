@@ -5,8 +5,9 @@ r"""WARC archives: writing pages and reading records back.
 HTTP head that tells the payload's length.
 
 ``read`` splits archives at every ``WARC/1.``, so that many tasks share a large
-file.  That text may stand inside a payload too, so each place is only a
-candidate.  Every candidate names its successor: the offset behind its own
+file.  That text may stand inside a payload or a header (in a URL, say) too, so
+each place is only a candidate, and a header goes on to the next blank line,
+over all places that cut it.  Every candidate names its successor: the offset behind its own
 header and content.  Candidates whose successor is the next candidate form
 runs; pointer jumping over the runs, from offset 0 of each file, finds the
 records that can be reached.  The rest is payload, and is put back into the
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from shardfit.llm.tables import saved
 
 MAGIC = "WARC/1."
+BROADCAST_COPIES = 500_000
+"""Lists of repeated payloads up to this length are broadcast, so that the pages need no shuffle."""
 _END = "\r\n\r\n"
 
 
@@ -38,6 +41,9 @@ def deduplicated(pages: DataFrame, key: str, payload: str, least_bytes: int = 10
     data = data.withColumn("digest", F.sha1(payload)).withColumn("size", F.octet_length(payload).cast("long"))
     last = F.max(key).alias("_last")
     groups = data.where(F.col("size") >= least_bytes).groupBy("digest").agg(last, F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    groups = saved(groups, "warc-copies")
+    if groups.count() <= BROADCAST_COPIES:
+        groups = F.broadcast(groups)
     other = F.when((F.col("size") >= least_bytes) & ~F.col(key).eqNullSafe(F.col("_last")), F.col("_last"))
     return data.join(groups, "digest", "left").withColumn("refers_to", other).drop("_last")
 
@@ -68,18 +74,26 @@ def _field(header: Column, name: str) -> Column:
 
 
 def _candidates(pieces: DataFrame) -> DataFrame:
-    """Offset and successor of every piece that has a readable header."""
+    """Offset of every piece, and the successor of those with a readable header."""
     header = F.substring_index("value", _END, 1)
     facts = pieces.select(
         "file", "block", "line", F.octet_length("value").alias("size"), F.octet_length(header).alias("head"),
-        _field(header, "Content-Length").cast("long").alias("content"),
+        _field(header, "Content-Length").cast("long").alias("content"), F.contains("value", F.lit(_END)).alias("closed"),
     )
     order = Window.partitionBy("file").orderBy("block", "line")
     step = F.col("size") + len(MAGIC)
     # a piece begins behind the magic that cut it off; the record begins before it
     placed = facts.withColumn("offset", F.sum(step).over(order) - step - len(MAGIC))
-    successor = F.col("offset") + len(MAGIC) + F.col("head") + F.col("content") + 2 * len(_END)
-    placed = placed.withColumn("successor", successor)
+    # a header without an end goes on in the pieces behind it, up to the first that has one
+    onward = Window.partitionBy("file").orderBy(F.desc("offset"))
+    nearest = lambda test, value: F.last(F.when(test, value), ignorenulls=True).over(onward)
+    placed = placed.select(
+        "file", "block", "line", "size", "offset", nearest(F.col("closed"), F.col("offset")).alias("closing"),
+        nearest(F.col("closed"), F.col("offset") + len(MAGIC) + F.col("head")).alias("end"),
+        nearest(F.col("content").isNotNull(), F.struct("offset", "content")).alias("told"),
+    )
+    placed = placed.withColumn("content", F.when(F.col("told.offset") <= F.col("closing"), F.col("told.content")))
+    placed = placed.withColumn("successor", F.col("end") + F.col("content") + 2 * len(_END)).drop("closing", "end", "told")
     # the first piece of a file is what stands before its first magic
     broken = ~F.lag("successor").over(order).eqNullSafe(F.col("offset"))
     return placed.withColumn("run", F.sum(broken.cast("int")).over(order))

@@ -45,6 +45,17 @@ def test_archives_with_magic_inside_payloads(spark):
         assert got[k].size == len(body or b"") and bytes(got[k].payload) == (b"" if revisit else body or b"")
 
 
+def test_archives_with_magic_inside_urls(spark):
+    # made-up addresses, some of which contain the text that begins a record
+    part = ["plain", "WARC/1.0", "WARC/1.", "WARC/1.1/WARC/1.0/x"]
+    rows = [(k, f"http://a.example/{part[k % 4]}/{k}", f"page {k} " + "WARC/1.0 " * (k % 3)) for k in range(40)]
+    pages = spark.createDataFrame(rows, "k long, url string, body string")
+    path = new_run_dir(spark, "test-archive")
+    warc.write(warc.deduplicated(pages, "k", "body").coalesce(1), path, "k", "body", "url")
+    got = [(int(r.record_id.split(":")[-1]), r.target_uri, bytes(r.payload).decode()) for r in warc.read(spark, path).collect()]
+    assert sorted(got) == rows
+
+
 def test_chat_events_fold_into_messages(spark):
     # a made-up log with an edit, a regeneration and an event delivered twice
     log = [
