@@ -11,7 +11,8 @@ stages the documents are written as Parquet in the shared folder named by
 3. ``near_duplicates``: of documents whose five-word shingles are similar (0.8 or
    more), the one with the smallest id stays.
 4. ``benchmarks``: documents that hold a benchmark passage go.
-5. ``tokens``: the rest is encoded with a SentencePiece vocabulary.
+5. ``tokens``: the rest is encoded with a SentencePiece vocabulary.  Ids that
+   differ from the sentencepiece library's end the run with an error.
 
 Rows with a null id are kept by stages 3 and 4, which can only name ids.
 """
@@ -62,6 +63,8 @@ def benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = pieces.tokenize(docs, ["doc_id", "lang", "source"])
+    wrong = F.raise_error(F.lit("token ids differ from those of the sentencepiece library"))
+    rows = rows.withColumn("ids", F.when(F.col("agrees"), F.col("ids")).otherwise(wrong))
     return rows.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 

@@ -11,9 +11,9 @@ Equal units of a slice are merged once, all units side by side: each round
 takes the first pair from every unit's agenda.  Long units (text without
 spaces) use a priority queue instead, with the same result.
 
-Every Arrow batch is checked against the sentencepiece library.  Where the two
-differ, as they may for a model that normalises text, the library's ids are
-returned and ``agrees`` is false.  A null or empty text has no ids and decodes
+If the model normalises text, that is done first.  Every text's ids are checked
+against the sentencepiece library: ``agrees`` is false where the two differ, and
+the ids stay those found here.  A null or empty text has no ids and decodes
 to an empty text.
 """
 
@@ -52,6 +52,8 @@ class Vocabulary:
 
         self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = lib.get_piece_size()
+        sample = "Ａ  ﬁ É"  # changed by any normalisation of width, ligatures, case or spaces
+        self.normalises = lib.normalize(sample) != SPACE + sample.replace(" ", SPACE)
         plain = [i for i in range(size) if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))]
         self.ids = {lib.id_to_piece(i).replace(SPACE, " "): i for i in plain}
         self.byte = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
@@ -199,6 +201,19 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     return ids[from_], total[np.searchsorted(starts, offsets)]
 
 
+def checked(texts: pa.Array, vocabulary: Vocabulary) -> list[pa.Array]:
+    """Ids of each text, what they decode to, and whether the library finds the same ids."""
+    library, plain = vocabulary.library, texts.fill_null("").to_pylist()
+    if vocabulary.normalises:
+        # ``encode`` puts the first space back
+        texts = pa.array([library.normalize(text).removeprefix(SPACE) for text in plain], pa.large_string())
+    ids, offsets = encode(texts, vocabulary)
+    own = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+    agrees = [a == b for a, b in zip(own, library.encode(plain, num_threads=1))]
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+    return [lists, pa.array(library.decode(own, num_threads=1), pa.string()), pa.array(agrees)]
+
+
 def tokenize(docs: DataFrame, keep: list[str], text: str = "text", model: str | None = None) -> DataFrame:
     """Select ``keep`` and add ``ids``, ``decoded`` and ``agrees`` for each whole text.
 
@@ -215,15 +230,7 @@ def tokenize(docs: DataFrame, keep: list[str], text: str = "text", model: str |
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
             for part in text_slices(batch, "_text"):
-                ids, offsets = encode(part["_text"], vocabulary)
-                own = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
-                theirs = vocabulary.library.encode(part["_text"].fill_null("").to_pylist(), num_threads=1)
-                agrees = [a == b for a, b in zip(own, theirs)]
-                if not all(agrees):
-                    ids, offsets = np.concatenate(theirs, dtype=np.int64, casting="unsafe"), np.concatenate(([0], np.cumsum([len(b) for b in theirs])))
-                decoded = vocabulary.library.decode(theirs, num_threads=1)
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-                columns = [part[c] for c in keep] + [lists, pa.array(decoded, pa.string()), pa.array(agrees)]
+                columns = [part[c] for c in keep] + checked(part["_text"], vocabulary)
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return data.mapInArrow(run, schema)

@@ -1,8 +1,11 @@
 """Tokenizer, archives and chat transcripts: exact round trips."""
 
+import io
+import os
 import random
 
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import functions as F
 
 from shardfit.llm import chat, pieces, warc
@@ -23,6 +26,32 @@ def test_pieces_equal_the_library(spark):
     assert all(r.agrees and r.decoded == vocabulary.library.decode(r.ids) for r in rows.values()) and len(rows) == 12
 
 
+def test_pieces_of_a_model_that_normalises(spark, scratch):
+    path, model = os.path.join(scratch, "small.model"), io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(["the river walks under the green stone"] * 20), model_writer=model, model_type="bpe",
+        vocab_size=300, byte_fallback=True, normalization_rule_name="nmt_nfkc_cf", hard_vocab_limit=False, minloglevel=2,
+    )
+    with open(path, "wb") as file:
+        file.write(model.getvalue())
+    texts = ["The  RIVER", " ＳＴＯＮＥ ﬁ ", "", None, "  ", "green▁stone"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rows = pieces.tokenize(docs, ["doc_id"], model=path).collect()
+    assert len(rows) == len(texts) and all(r.agrees and r.ids == library.encode(texts[r.doc_id] or "") for r in rows)
+
+
+def test_a_wrong_merge_shows_in_the_ids():
+    with open(pieces.default_model(), "rb") as file:
+        vocabulary = pieces.Vocabulary(file.read())
+    vocabulary.rank[:] = pieces._NONE  # no pair is merged
+    texts = pa.array(["there is another", ""])
+    ids, offsets = pieces.encode(texts, vocabulary)
+    lists, _, agrees = pieces.checked(texts, vocabulary)
+    assert agrees.to_pylist() == [False, True]
+    assert lists.to_pylist() == [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
+
+
 def test_archives_with_magic_inside_payloads(spark):
     # made-up payloads that contain whole records
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
