@@ -6,8 +6,8 @@ stages the documents are written as Parquet in the shared folder named by
 ``spark.checkpoint.dir``.
 
 1. ``language``: documents without letters, or in no language clearly, go.
-2. ``quality``: documents that a learned rule rejects go, and those with more
-   than 30 % of their words in repeated eight-word windows.
+2. ``quality``: documents that a learned rule rejects go, and those with under 20
+   words or more than 30 % of their words in repeated eight-word windows.
 3. ``near_duplicates``: of documents whose five-word shingles are similar (0.8 or
    more), the one with the smallest id stays.
 4. ``benchmarks``: documents that hold a benchmark passage go.
@@ -40,10 +40,9 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = agreed_labels(read_table(spark, sf_dir, "labels"), "quality")
     learned = rules.learn(with_counts(docs, ["doc_id"]).join(labels, "doc_id"))
-    repeated = 100 * F.col("n_repeat_words") > 30 * F.col("n_words")
     # the columns travel as one, as a count may have the name of one of them
     rows = with_counts(docs.select("text", F.struct(*COLUMNS).alias("row")), ["row"])
-    return rows.where(rules.rejected_by(learned).isNull() & ~repeated).select("row.*")
+    return rows.where(rules.rejected_by(learned).isNull() & ~rules.fails_base_limits()).select("row.*")
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,18 +25,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document by base limits, then by learned rejection rules.
-
-    A document fails the base limits with under 20 words, or with more than
-    30 % of its words in repeated eight-word windows.
-    """
+    """Judge every document by base limits, then by learned rejection rules."""
     counts = saved(with_counts(documents(spark, folder), ["doc_id"]), "rule-counts")
     labels = agreed_labels(read_table(spark, folder, "labels"), "quality")
     learned = rules.learn(counts.join(labels, "doc_id"))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counts.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), rules.rejected_by(learned).alias("rule"),
+        rules.fails_base_limits().alias("base_failed"), rules.rejected_by(learned).alias("rule"),
     ).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 

@@ -43,6 +43,11 @@ def ratios() -> dict[str, Column]:
     }
 
 
+def fails_base_limits() -> Column:
+    """Under 20 words, or more than 30 % of them in repeated eight-word windows."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
 @dataclass(frozen=True)
 class Condition:
     name: str

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shardfit.llm import language, likelihood, quality, rules
 from shardfit.llm.statistics import document_counts, with_counts
 
@@ -73,6 +74,14 @@ def test_rules_find_the_bad_rows(spark):
     assert rules.learn(counts.where("false")) == []
 
 
+def test_pipeline_applies_all_base_limits(spark, small):
+    # made-up texts: 19 words, 20 words, and one phrase over and over
+    texts = [" ".join(f"word{k}" for k in range(19)), " ".join(f"word{k}" for k in range(20)), "one two three " * 20]
+    rows = [(-1 - k, text, "en", "made-up", len(text)) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.quality(spark, docs, small).collect()] == [-2]
+
+
 def test_languages(spark):
     draw = random.Random(2)
     parts = {"aa": ["tok", "rima", "ul"], "bb": ["schen", "ver", "dro"]}  # made-up languages
