@@ -234,7 +234,8 @@ def document_scores(docs: DataFrame, keep: list[str], text: str, words: DataFram
                 which, owner = kinds.indices.to_numpy(), texts.text
                 place = at[which]
                 found = place >= 0
-                sums = [np.bincount(owner[found], v[place[found]], n) for v in ((values[0] > 0).astype(float), *values[1:])]
+                # bincount gives whole numbers where a slice has no frequent word
+                sums = [np.bincount(owner[found], v[place[found]], n).astype(float) for v in ((values[0] > 0).astype(float), *values[1:])]
                 columns = [part[c] for c in keep] + [
                     pa.array(row + np.arange(n)), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()), pa.array(texts.counts.astype(np.int64)),
                     pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),

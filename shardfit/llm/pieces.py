@@ -35,6 +35,7 @@ from shardfit.llm.text import raw_bytes, text_slices
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
+_SLICE_BYTES = 1 << 19  # ids of a slice are held as Python lists for the library's check
 _LONG = 48  # symbols above which a unit has its own priority queue
 _NONE = np.int64(1) << np.int64(62)
 
@@ -229,7 +230,7 @@ def tokenize(docs: DataFrame, keep: list[str], text: str = "text", model: str |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            for part in text_slices(batch, "_text"):
+            for part in text_slices(batch, "_text", _SLICE_BYTES):
                 columns = [part[c] for c in keep] + checked(part["_text"], vocabulary)
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 

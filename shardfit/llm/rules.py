@@ -23,6 +23,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardfit.llm.tables import saved
+
 
 def ratios() -> dict[str, Column]:
     """Readable statistics that rules may test, from a text's counts."""
@@ -108,12 +110,16 @@ def learn(
 ) -> list[Rule]:
     """Learn an ordered list of rejecting rules; label 0 marks bad documents."""
     names = list(ratios())
-    rows = (
-        examples.select(F.xxhash64(key).alias("_order"), F.col(label).cast("int").alias("_label"), *[c.alias(n) for n, c in ratios().items()])
-        .orderBy("_order", *names)
-        .limit(max_examples)
-        .toPandas()
+    examples = saved(
+        examples.select(F.xxhash64(key).alias("_order"), F.col(label).cast("int").alias("_label"), *[c.alias(n) for n, c in ratios().items()]),
+        "rule-examples",
     )
+    # hashes spread evenly, so those below this value belong to little more than max_examples rows;
+    # without it every task would send that many rows to the driver
+    share = (max_examples + 8 * max_examples**0.5) / max(1, examples.count())
+    if share < 1:
+        examples = examples.where(F.col("_order") < int(share * 2**64) - 2**63)
+    rows = examples.orderBy("_order", *names).limit(max_examples).toPandas()
     values = {n: rows[n].to_numpy(float) for n in names}
     bad, held = rows["_label"].to_numpy() == 0, np.arange(len(rows)) % 3 == 2
     left, out = np.ones(len(rows), bool), []

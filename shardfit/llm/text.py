@@ -25,8 +25,8 @@ _SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 1 << 15
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of at most 32,768 rows with about 4 MB of text each."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most 32,768 rows with about ``size`` bytes of text each."""
     if not batch.num_rows:
         return
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
@@ -34,7 +34,7 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     start = 0
     while start < batch.num_rows:
         base = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, base + _SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, base + size, side="right")))
         stop = min(stop, start + _SLICE_ROWS)
         yield batch.slice(start, stop - start)
         start = stop

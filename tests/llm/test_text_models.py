@@ -138,3 +138,20 @@ def test_document_scores_equal_a_plain_sum(spark):
         words = words_of(dict(texts)[r.doc_id])
         assert (r.n_words, r.n_known, r.base) == (len(words), sum(score[w][0] > 0 for w in words), sum(score[w][0] for w in words))
         assert abs(r.score - sum(score[w][1] for w in words)) < 1e-9
+
+
+def test_rules_from_a_sample_of_many_examples(spark):
+    # made-up counts: every statistic is one, but for the number of words, which tells the label
+    names = [c for c in with_counts(spark.createDataFrame([("a",)], "text string"), []).columns if c != "text"]
+    rows = spark.range(0, 60_000, 1, 12).withColumn("label", (F.col("id") % 3 > 0).cast("int"))
+    rows = rows.select(F.col("id").alias("doc_id"), "label", *[(F.col("label") * 9 + 1 if n == "n_words" else F.lit(1)).alias(n) for n in names])
+    learned = rules.learn(rows, max_examples=1_000)
+    wrong = rows.where(rules.rejected_by(learned).isNull() != (F.col("label") == 1)).count()
+    assert wrong == 0
+
+
+def test_scores_of_texts_without_a_word(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n")], "doc_id long, text string").withColumn("train", F.lit(True))
+    words = spark.createDataFrame([], "word binary, n long, total long, score double, base double")
+    got = likelihood.document_scores(docs, ["doc_id"], "text", words, "base").collect()
+    assert [(r.n_words, r.n_known, r.base, r.score) for r in got] == [(0, 0, 0.0, 0.0)] * 3
