@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from math import log
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.llm import chat, decontamination, language, likelihood, near_duplicates, pieces, quality, rules, urls, warc
+from shardfit.llm import (
+    chat,
+    codes,
+    decontamination,
+    language,
+    likelihood,
+    mixing,
+    near_duplicates,
+    negatives,
+    pieces,
+    quality,
+    rules,
+    urls,
+    warc,
+)
 from shardfit.llm.statistics import with_counts
-from shardfit.llm.tables import agreed_labels, crc_is, documents, saved
+from shardfit.llm.tables import agreed_labels, crc_is, documents, saved, with_group_values
+from shardfit.llm.vectors import integer_vectors
+from shardfit.operators.ranking import with_position
 from shardfit.session import new_run_dir
 from shardfit.sources.tables import read_table
 
@@ -125,3 +142,29 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + base(F.lit(ends))).alias("base_score"),
         ((F.col("score") + F.lit(log((ends or 1) / (tokens + 1)))) / log(10)).alias("score"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents by source: weights 5, 2 and 1 in turn, one and a half times all words together."""
+    rows = mixing.measured(documents(spark, folder))
+    ranked = with_position(mixing.source_sizes(rows), [F.col("source").asc_nulls_last()], pos="rank")
+    weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("rank") % 3 + 1).cast("int"))
+    planned = mixing.targets(ranked.select("source", "source_size", weight.alias("weight")), share=1.5, most=2.0)
+    return mixing.take(rows, planned).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; a seventh of the labels are moved on by one first."""
+    vectors = integer_vectors(read_table(spark, folder, "embeddings"), ["vec_id", "label"], "embedding", 256)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(vectors.select(F.col("vec_id").alias("id"), moved.alias("label"), "ints"), "id % 50 = 0")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every vector to eight codebook entries, with its error and that of its label."""
+    vectors = saved(integer_vectors(read_table(spark, folder, "embeddings"), ["vec_id", "label"], "embedding", 4096), "vectors")
+    codebooks = codes.fit(vectors, "vec_id", parts=8, entries=16, rounds=6)
+    coded = saved(codes.encode(vectors, ["vec_id", "label"], codebooks), "codes")
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_group_values(coded, errors, "label").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -64,3 +64,16 @@ def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     if gone.count() <= BROADCAST_IDS:
         gone = F.broadcast(gone)
     return docs.join(gone, key, "left_anti")
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, key: str, copies: int = 64) -> DataFrame:
+    """Add the columns of ``groups``, which has one row per ``key``, to the rows; null keys match each other.
+
+    Each group's row is copied, and the rows are dealt over the copies, so that a
+    group with a large share of all rows does not end up in one task.
+    """
+    groups = saved(groups.withColumnRenamed(key, "_key"), "groups")
+    groups = groups.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    rows = rows.withColumn("_deal", (F.monotonically_increasing_id() % copies).cast("int"))
+    same = rows[key].eqNullSafe(groups["_key"]) & (rows["_deal"] == groups["_copy"])
+    return rows.join(groups, same).drop("_key", "_copy", "_deal")
