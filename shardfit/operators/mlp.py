@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from shardfit.functions.pixels import byte_matrix, feature_matrix
 from shardfit.operators import mlp_kernels as K
+from shardfit.operators.vector_sums import SCHEMA as SUM_SCHEMA
+from shardfit.operators.vector_sums import partial_sum, tree_sum
 
 MAX_PARAMS = 20_000_000
 
@@ -83,6 +85,9 @@ def state_from_pandas(pdf: pd.DataFrame):
     classes = len(dims["sm_b"])
     inputs = int(dims["hid_w"]["i"].max()) + 1
     shape = K.shapes(inputs, hidden, classes)
+    for t in K.TENSORS:
+        if len(dims[t]) != np.prod(shape[t]):
+            raise ValueError(f"saved state has {len(dims[t])} values of tensor {t} instead of {np.prod(shape[t])}")
     out = []
     for col in ("value", "m", "v"):
         d = {}
@@ -234,57 +239,19 @@ def evaluate_saves(df: DataFrame, params: DataFrame, by: str = "split", limit: i
 # ---------------------------------------------------------------- gradients
 
 
-FANIN = 64
-
-
 def _vec(a: np.ndarray) -> bytes:
     return np.ascontiguousarray(a, dtype=np.float64).tobytes()
 
 
-def sum_partials(partial: DataFrame, size: int, fanin: int = FANIN):
-    """Add up per-partition rows ``_n, _loss, _g`` (``_g`` a float64 vector as bytes).
-
-    Up to ``fanin`` rows are collected directly; beyond that a first level of
-    ``fanin`` tasks adds groups of rows, so the driver never receives more
-    than ``fanin`` model-sized vectors.
-    """
-    parts = partial.rdd.getNumPartitions()
-    if parts > fanin:
-        schema = partial.schema
-
-        def add(table):
-            n = int(np.sum(table.column("_n").to_numpy()))
-            loss = float(np.sum(table.column("_loss").to_numpy()))
-            acc = np.zeros(size)
-            for b in table.column("_g").to_pylist():
-                acc += np.frombuffer(b, dtype=np.float64)
-            return pa.table({"_n": pa.array([n], pa.int64()), "_loss": pa.array([loss]),
-                             "_g": pa.array([_vec(acc)], pa.binary())})
-
-        partial = partial.groupBy(F.spark_partition_id() % fanin).applyInArrow(add, schema)
-    n, loss, acc = 0, 0.0, np.zeros(size)
-    for r in partial.collect():
-        n += int(r["_n"])
-        loss += float(r["_loss"])
-        acc += np.frombuffer(r["_g"], dtype=np.float64)
-    return n, loss, acc
-
-
-def gradient_sums(df: DataFrame, params: dict):
+def gradient_sums(df: DataFrame, params: dict, tasks: int | None = None):
     """Summed loss, row count and gradient over all rows of ``df``.
 
-    Each partition emits one partial gradient (a model-sized vector); the
-    partials meet through ``sum_partials``, so only model-sized data reaches
-    the driver.
+    Each partition adds up its own rows and hands in one vector; ``tree_sum``
+    adds these.  ``tasks`` is the number of partitions, if known.
     """
-    spark = df.sparkSession
-    shipped = _ship(spark, params, _size(params))
+    shipped = _ship(df.sparkSession, params, _size(params))
     width = int(params["hid_w"].shape[0])
     feat = "features" if "features" in df.columns else "pixels"
-    schema = T.StructType([
-        T.StructField("_n", T.LongType()), T.StructField("_loss", T.DoubleType()),
-        T.StructField("_g", T.BinaryType()),
-    ])
 
     def run(batches):
         p = shipped.value
@@ -300,14 +267,12 @@ def gradient_sums(df: DataFrame, params: dict):
             n += len(labels)
             loss += part_loss
         if acc is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([n], pa.int64()), pa.array([loss]), pa.array([_vec(acc)], pa.binary())],
-                names=["_n", "_loss", "_g"],
-            )
+            yield partial_sum(n, loss, acc)
 
-    partial = df.select("label", feat).mapInArrow(run, schema)
-    n, loss, vec = sum_partials(partial, _size(params))
-    return loss, n, K.unflatten(vec, params)
+    partial = df.select("label", feat).mapInArrow(run, SUM_SCHEMA)
+    n, loss, vec = tree_sum(partial, tasks or partial.rdd.getNumPartitions())
+    shipped.unpersist()
+    return loss, n, K.zeros_like(params) if vec is None else K.unflatten(vec, params)
 
 
 def gradient_table(df: DataFrame, params: dict) -> DataFrame:
@@ -326,14 +291,15 @@ def gradient_table(df: DataFrame, params: dict) -> DataFrame:
     ])
 
     def run(batches):
-        p = shipped.value
+        p, acc = shipped.value, None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             labels = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            _, g = K.loss_and_gradient(feature_matrix(batch, width), labels, p)
-            yield pa.RecordBatch.from_arrays([tensor_col, i_col, j_col, pa.array(K.flatten(g))],
-                                             names=["tensor", "i", "j", "_g"])
+            flat = K.flatten(K.loss_and_gradient(feature_matrix(batch, width), labels, p)[1])
+            acc = flat if acc is None else acc + flat
+        if acc is not None:
+            yield pa.RecordBatch.from_arrays([tensor_col, i_col, j_col, pa.array(acc)], names=["tensor", "i", "j", "_g"])
 
     partial = df.select("label", feat).mapInArrow(run, schema)
     return partial.groupBy("tensor", "i", "j").agg(F.sum("_g").alias("grad"))
@@ -351,9 +317,9 @@ def fit_full_batch(df: DataFrame, params: dict, lr: float, steps: int, m=None, v
     p = {k: a.copy() for k, a in params.items()}
     m = {k: a.copy() for k, a in m.items()} if m else K.zeros_like(p)
     v = {k: a.copy() for k, a in v.items()} if v else K.zeros_like(p)
-    losses = []
+    losses, tasks = [], df.rdd.getNumPartitions()
     for t in range(first_t, first_t + int(steps)):
-        loss, _, g = gradient_sums(df, p)
+        loss, _, g = gradient_sums(df, p, tasks)
         losses.append(loss)
         K.adam_step(p, m, v, g, t, lr)
     return p, m, v, losses

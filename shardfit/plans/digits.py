@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions import normalized_text, one_hot
 from shardfit.functions.pixels import unit_pixels
-from shardfit.operators import digits, mlp
+from shardfit.operators import digits, full_batch, mlp
 from shardfit.operators import mlp_kernels as K
 from shardfit.operators.batching import shuffled_batches
 from shardfit.operators.ranking import with_position
@@ -548,3 +548,51 @@ def resume_mlp_fit(spark: SparkSession, folder: str, run_id: int = SMALL_RUN,
     feed = steps.join(batched, "batch").select("step", F.lit(0).alias("worker"), "label", "pixels")
     p, m, v, _ = mlp.train_segments(spark, feed, p, m, v, lr, out, mode="sync", first_t=int(last) + 1)
     return _save_state(spark, p, m, v, limit, f"{out}/mlp_params", run_id)
+
+
+def wave_start(inputs: int, hidden: int, classes: int) -> dict:
+    """Fixed initial parameters: zero biases, weights sin(k²) over 20 and over 7, k numbering a matrix's entries."""
+    wave = lambda rows, columns: np.sin(np.arange(rows * columns, dtype=np.float64) ** 2).reshape(rows, columns)
+    return {"hid_w": wave(inputs, hidden) / 20, "hid_b": np.zeros(hidden), "sm_w": wave(hidden, classes) / 7, "sm_b": np.zeros(classes)}
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows in enough files for all tasks to share the work on them."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return write_and_read(rows.repartition(tasks, "image_id"), path)
+
+
+def digit_full_batch_fit(spark: SparkSession, folder: str, steps: int = 100, hidden: int = 100, lr: float = 0.01) -> DataFrame:
+    """Train 784-100-10 on all training images at once, every task sharing each Adam step; report split losses.
+
+    Writes the unusable images with their numbers by reason, the model with Adam
+    moments, and the loss of every step.
+    """
+    images = _images(spark, folder)
+    out = run_folder(spark, "digit_full_batch_fit")
+    unusable = write_and_read(digits.image_status(images).where(F.col("status") != "ok"), f"{out}/unusable")
+    unusable.groupBy("status").count().write.parquet(f"{out}/unusable_counts")
+    rows = _spread(digits.holdout_split(images).select("image_id", "split", "label", "pixels"), f"{out}/images")
+    train = rows.where(F.col("split") == "train").select("label", "pixels").persist()
+    p, _, _ = full_batch.train(train, wave_start(784, hidden, 10), steps, f"{out}/run", lr)
+    train.unpersist()
+    return _evaluate_final(spark, rows, p, steps)
+
+
+def mlp_checkpoint_resume_check(spark: SparkSession, folder: str, steps: int = 20, stop: int = 10) -> DataFrame:
+    """Whether a run that is saved after ``stop`` steps and resumed ends like one without a break.
+
+    Both start from run 9000007's initial state and train on all training images.
+    One row per parameter of the resumed run.
+    """
+    p, m, v = mlp.load_state(read_table(spark, folder, "mlp_params"), SMALL_RUN, 0)
+    out = run_folder(spark, "mlp_checkpoint_resume_check")
+    train = _spread(_training_rows(spark, folder).select("image_id", "label", "pixels"), f"{out}/images").select("label", "pixels").persist()
+    full_batch.train(train, p, steps, f"{out}/unbroken", m=m, v=v)
+    full_batch.train(train, p, stop, f"{out}/resumed", m=m, v=v)
+    full_batch.train(train, p, steps, f"{out}/resumed", m=m, v=v)  # goes on from the stored save
+    train.unpersist()
+    resumed, unbroken = (full_batch.model_table(spark, f"{out}/{name}").read() for name in ("resumed", "unbroken"))
+    return full_batch.agreement(resumed, unbroken).select(
+        "tensor", "i", "j", F.lit(steps).cast("bigint").alias("step"), "value", "m", "v", "same")
