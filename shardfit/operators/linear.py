@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -256,3 +256,39 @@ def _evaluate_chunk(rows: DataFrame, models: DataFrame, keys: list) -> DataFrame
     return F.broadcast(key_df).join(sums, "_model").select(
         *keys, "n", (F.col("_sse") / F.col("n")).alias("mse")
     )
+
+
+def monthly_backtest(rows: DataFrame) -> DataFrame:
+    """Per series and month: the least-squares line through all earlier months, and its error there and in the month.
+
+    ``rows`` has ``series_id, month, x, y``.  Rows are summed up once per series and
+    month; earlier months are then put together from these sums.  The sums are
+    taken around each month's means, which keeps lines through close points exact.
+    """
+    own = rows.groupBy("series_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"), F.var_pop("x").alias("vx"),
+        F.covar_pop("x", "y").alias("cxy"), F.var_pop("y").alias("vy"), F.min("x").alias("low"), F.max("x").alias("high"))
+    earlier = Window.partitionBy("series_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    past = own.withColumn("past", F.collect_list(F.struct("n", "mx", "my", "vx", "cxy", "vy")).over(earlier))
+    past = past.withColumn("narrow", ~F.coalesce(F.min("low").over(earlier) < F.max("high").over(earlier), F.lit(False)))
+
+    def total(value) -> Column:
+        return F.aggregate("past", F.lit(0.0), lambda s, p: s + p["n"] * value(p))
+
+    def mean(value) -> Column:
+        return F.when(~F.col("narrow"), total(value) / F.col("n_before"))
+
+    means = past.withColumn("n_before", F.aggregate("past", F.lit(0).cast("bigint"), lambda s, p: s + p["n"])).select(
+        "*", mean(lambda p: p["mx"]).alias("x0"), mean(lambda p: p["my"]).alias("y0"))
+    x0, y0, slope, intercept = (F.col(c) for c in ("x0", "y0", "slope", "intercept"))
+    spread = means.select(
+        "*", mean(lambda p: p["vx"] + (p["mx"] - x0) * (p["mx"] - x0)).alias("vx0"),
+        mean(lambda p: p["cxy"] + (p["mx"] - x0) * (p["my"] - y0)).alias("cxy0"),
+        mean(lambda p: p["vy"] + (p["my"] - y0) * (p["my"] - y0)).alias("vy0"))
+    lines = spread.withColumn("slope", F.col("cxy0") / F.col("vx0")).withColumn("intercept", y0 - slope * x0)
+    gap = slope * F.col("mx") + intercept - F.col("my")
+    error = lambda vx, cxy, vy: F.col(vy) - 2 * slope * F.col(cxy) + slope * slope * F.col(vx)
+    at_least_zero = lambda c: F.when(c < 0, F.lit(0.0)).otherwise(c)
+    return lines.select(
+        "series_id", "month", "n", "n_before", "slope", "intercept",
+        at_least_zero(error("vx0", "cxy0", "vy0")).alias("mse_before"), (at_least_zero(error("vx", "cxy", "vy")) + gap * gap).alias("mse"))

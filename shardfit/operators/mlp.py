@@ -229,11 +229,9 @@ def evaluate(df: DataFrame, states: list, by: str = "split") -> DataFrame:
 
 def evaluate_saves(df: DataFrame, params: DataFrame, by: str = "split", limit: int = MAX_PARAMS) -> DataFrame:
     """``evaluate`` for every saved state, in chunks of at most ``limit`` values."""
-    out = None
-    for states in load_states(params, limit):
-        part = evaluate(df, states, by)
-        out = part if out is None else out.unionByName(part)
-    return evaluate(df, [], by) if out is None else out
+    # one row per save and group; each chunk is done with before the next is loaded
+    found = [r for states in load_states(params, limit) for r in evaluate(df, states, by).collect()]
+    return df.sparkSession.createDataFrame(found, evaluate(df, [], by).schema)
 
 
 # ---------------------------------------------------------------- gradients
@@ -528,9 +526,54 @@ def save_classifier(spark: SparkSession, path: str, run_id: int, step: int, para
 
 def load_classifier(spark: SparkSession, path: str, run_id: int):
     """The latest save of ``run_id`` at ``path``: ``(step, params, m, v)``."""
-    saves = spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id))
+    return latest_state(spark.read.parquet(path), run_id)
+
+
+def latest_state(params: DataFrame, run_id: int):
+    """The latest save of ``run_id`` in a table of saves: ``(step, params, m, v)``."""
+    saves = params.where(F.col("run_id") == F.lit(run_id))
     step = saves.agg(F.max("step")).collect()[0][0]
     if step is None:
-        raise ValueError(f"run {run_id} has no saved classifier state at {path}")
+        raise ValueError(f"run {run_id} has no saved classifier state")
     p, m, v = load_state(saves, run_id, int(step))
     return int(step), p, m, v
+
+
+def classify(df: DataFrame, params: dict, key: str) -> DataFrame:
+    """``key``, the most probable class as ``digit`` (ties: the smallest) and its ``probability``."""
+    best = F.array_max("probs")
+    return score(df, params, "probs", key).select(
+        key, (F.array_position("probs", best) - 1).cast("int").alias("digit"), best.alias("probability"))
+
+
+def latest_saves(params: DataFrame) -> DataFrame:
+    """The rows of each run's last save."""
+    last = params.groupBy("run_id").agg(F.max("step").alias("step"))
+    return params.join(F.broadcast(last), ["run_id", "step"], "left_semi")  # one row per run
+
+
+def confusion(df: DataFrame, params: DataFrame, limit: int = MAX_PARAMS) -> DataFrame:
+    """For every save: how many rows of each ``label`` are taken for each ``digit``.
+
+    Saves are sent to the tasks in chunks of at most ``limit`` values, one chunk
+    after another; each leaves a row per save, label and digit.
+    """
+    spark, found = df.sparkSession, []
+    schema = "run_id bigint, step bigint, label int, digit int, images bigint"
+    for states in load_states(params, limit):
+        shipped = _ship(spark, states, sum(_size(p) for _, _, p in states))
+
+        def count(batches, shipped=shipped):
+            for batch in batches:
+                labels = batch["label"].to_numpy(zero_copy_only=False).astype(np.int64)
+                for run_id, step, p in shipped.value:
+                    x = feature_matrix(batch, int(p["hid_w"].shape[0]))
+                    pairs = np.stack([labels, K.forward(x, p)[1].argmax(axis=1)])
+                    (label, digit), images = np.unique(pairs, axis=1, return_counts=True)
+                    columns = [np.full(len(images), run_id), np.full(len(images), step), label.astype(np.int32), digit.astype(np.int32), images]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run_id", "step", "label", "digit", "images"])
+
+        counts = df.select("label", "pixels").mapInArrow(count, schema).groupBy("run_id", "step", "label", "digit")
+        found += counts.agg(F.sum("images").alias("images")).collect()
+        shipped.unpersist()
+    return spark.createDataFrame(found, schema)

@@ -112,3 +112,11 @@ def event_examples(events: DataFrame) -> DataFrame:
         x.alias("x"),
         (affine(x, 0.68, 1.2) + noise).alias("y"),
     )
+
+
+def usable_months(points: DataFrame) -> DataFrame:
+    """One row per usable point_id: ``series_id, month, x, y``; ``month`` is the first day of the month in UTC."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("CAST(floor(unix_micros(recorded_at) / 86400000000) AS INT)"))
+    rows = points.where(usable_condition()).select(
+        "point_id", "series_id", F.trunc(day, "month").alias("month"), F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    return rows.dropDuplicates(["point_id"]).drop("point_id")

@@ -180,3 +180,20 @@ def diverged_runs(step_log: DataFrame, runs: DataFrame) -> DataFrame:
         .join(runs.select("run_id", "learning_rate"), "run_id", "left")
         .select("run_id", "learning_rate", "first_bad_step", "last_good_step", "bad_lines")
     )
+
+
+def worker_scaling(train_runs: DataFrame, step_log: DataFrame) -> DataFrame:
+    """Updates per second by kind of model and number of workers.
+
+    A run counts from its smallest to its largest logged step; a step's time is
+    its earliest line's, so repeated and late copies of a line change nothing.
+    """
+    time = F.unix_micros("logged_at")
+    spans = step_log.groupBy("run_id").agg(
+        F.min(F.struct("global_step", time.alias("t"))).alias("a"), F.max(F.struct("global_step", (-time).alias("t"))).alias("b"))
+    spans = spans.select("run_id", (F.col("b.global_step") - F.col("a.global_step")).alias("updates"),
+                         ((-F.col("b.t") - F.col("a.t")) / 1e6).alias("seconds")).where("seconds > 0")
+    total = train_runs.select("run_id", normalized_text("kind").alias("kind"), "workers").join(spans, "run_id")
+    return total.groupBy("kind", "workers").agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("updates").alias("updates"), F.sum("seconds").alias("seconds"),
+    ).withColumn("updates_per_second", F.col("updates") / F.col("seconds"))

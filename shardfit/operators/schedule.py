@@ -20,16 +20,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAP_COLS = ("a11", "a12", "a13", "a21", "a22", "a23")
 
 
-def step_map_columns(lr: float):
+def step_map_columns(lr: float | Column):
     """Columns of the affine step map, from batch moment columns."""
-    c = F.lit(2.0 * float(lr))
+    c = F.lit(2.0) * lr
     one = F.lit(1.0)
     mx, my, mxx, mxy = (F.col(k) for k in ("mean_x", "mean_y", "mean_xx", "mean_xy"))
     return [
@@ -60,22 +60,35 @@ _BLOCK_SCHEMA = T.StructType(
 )
 
 
-def compose_blocks(maps: DataFrame, order: str, block: int) -> DataFrame:
-    """Compose the maps of each block of ``block`` consecutive ``order`` values."""
+def compose_blocks(maps: DataFrame, order: str, block: int, by: Sequence[str] = ()) -> DataFrame:
+    """Compose the maps of each block of ``block`` consecutive ``order`` values, apart for each value of ``by``."""
+    by = list(by)
 
     def compose(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order)
         acc = np.eye(3)
         for m in _matrices(pdf):
             acc = m @ acc
-        row = {"_block": int(pdf["_block"].iloc[0]), "count": len(pdf)}
+        row = {c: pdf[c].iloc[0] for c in by} | {"_block": int(pdf["_block"].iloc[0]), "count": len(pdf)}
         row.update(
             a11=acc[0, 0], a12=acc[0, 1], a13=acc[0, 2], a21=acc[1, 0], a22=acc[1, 1], a23=acc[1, 2]
         )
         return pd.DataFrame([row])
 
-    keyed = maps.select(order, *MAP_COLS).withColumn("_block", F.expr(f"{order} div {int(block)}"))
-    return keyed.groupBy("_block").applyInPandas(compose, _BLOCK_SCHEMA)
+    keyed = maps.select(*by, order, *MAP_COLS).withColumn("_block", F.expr(f"{order} div {int(block)}"))
+    schema = T.StructType([maps.schema[c] for c in by] + _BLOCK_SCHEMA.fields)
+    return keyed.groupBy(*by, "_block").applyInPandas(compose, schema)
+
+
+def final_states(maps: DataFrame, by: str, order: str, block: int = 4096) -> DataFrame:
+    """``weight`` and ``bias`` that each value of ``by`` reaches from 0, 0 through all of its maps.
+
+    Blocks of steps are composed first and then the blocks, so a long schedule
+    never sits in one task.
+    """
+    blocks = compose_blocks(maps, order, block, [by]).withColumnRenamed("_block", "_at")
+    whole = compose_blocks(blocks, "_at", 1 << 62, [by])
+    return whole.select(by, F.col("a13").alias("weight"), F.col("a23").alias("bias"))
 
 
 def chain(blocks: list, weight0: float, bias0: float):

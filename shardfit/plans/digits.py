@@ -7,7 +7,7 @@ states live in ``mlp_params`` (tensor, i, j, value and Adam moments m, v).
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardfit.functions import normalized_text, one_hot
@@ -596,3 +596,34 @@ def mlp_checkpoint_resume_check(spark: SparkSession, folder: str, steps: int = 2
     resumed, unbroken = (full_batch.model_table(spark, f"{out}/{name}").read() for name in ("resumed", "unbroken"))
     return full_batch.agreement(resumed, unbroken).select(
         "tensor", "i", "j", F.lit(steps).cast("bigint").alias("step"), "value", "m", "v", "same")
+
+
+DIGIT_CONFUSION_REPORT_SQL = f"""
+WITH last AS (SELECT run_id, max(step) AS step FROM mlp_params GROUP BY run_id),
+w AS (SELECT DISTINCT p.* FROM mlp_params p JOIN last USING (run_id, step)),
+imgs AS (SELECT image_id, any_value(label) AS label, any_value(pixels) AS pixels FROM digit_images
+         WHERE height = 28 AND width = 28 AND octet_length(pixels) = 784 AND label BETWEEN 0 AND 9
+           AND lower(trim(split, ' \t\n\r')) = 'test' GROUP BY image_id),
+{_PX},
+h AS (SELECT run_id, image_id, w.j, greatest(sum(x * value) + any_value(b.value_b), 0) AS h
+      FROM px JOIN w ON w.tensor = 'hid_w' AND w.i = px.i
+      JOIN (SELECT run_id, j, value AS value_b FROM w WHERE tensor = 'hid_b') b USING (run_id, j)
+      GROUP BY run_id, image_id, w.j),
+z AS (SELECT run_id, image_id, w.j, sum(h * value) + any_value(b.value_b) AS z
+      FROM h JOIN w USING (run_id) JOIN (SELECT run_id, j, value AS value_b FROM w WHERE tensor = 'sm_b') b
+        ON b.run_id = h.run_id AND b.j = w.j
+      WHERE w.tensor = 'sm_w' AND w.i = h.j GROUP BY run_id, image_id, w.j),
+d AS (SELECT run_id, image_id, arg_max(j, (z, -j)) AS digit FROM z GROUP BY ALL)
+SELECT run_id, any_value(last.step) AS step, label, digit, count(*) AS images,
+       count(*) / sum(count(*)) OVER (PARTITION BY run_id, label) AS share
+FROM d JOIN imgs USING (image_id) JOIN last USING (run_id) GROUP BY run_id, label, digit
+"""
+
+
+def digit_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which digits each run's last save takes for which, on the test images."""
+    images = digits.labelled(_images(spark, folder).where(normalized_text("split") == "test")).select("label", "pixels").persist()
+    counts = mlp.confusion(images, mlp.latest_saves(read_table(spark, folder, "mlp_params")))
+    images.unpersist()
+    per_label = Window.partitionBy("run_id", "label")
+    return counts.withColumn("share", F.col("images") / F.sum("images").over(per_label))

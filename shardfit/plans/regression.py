@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions import is_finite
-from shardfit.operators import batching, linear, regression_data, training_linear
+from shardfit.operators import batching, linear, regression_data, runs, schedule, training_linear
 from shardfit.operators.checkpoints import latest_linear_saves
 from shardfit.plans.io import rows_df, run_folder, write_and_read
+from shardfit.sources.synthetic import run_examples
 from shardfit.sources.tables import read_table
 
 MAIN_SERIES = 4100000001
@@ -384,14 +385,13 @@ FROM f LEFT JOIN k USING (shard), kc
 def shard_report(spark: SparkSession, folder: str, shards: int = 2, batch_size: int = 100,
                  steps: int = 30000) -> DataFrame:
     """One status row per shard of the main-series job: rows, batches, drops, steps."""
-    usable = regression_data.usable_points(_points(spark, folder), MAIN_SERIES)
-    laid = batching.sequential_batches(usable, ["point_id"], shards, batch_size, drop_last=False)
-    return _shard_status(spark, laid, shards, batch_size, steps)
+    return _shard_status(spark, regression_data.usable_points(_points(spark, folder), MAIN_SERIES).count(), shards, batch_size, steps)
 
 
-def _shard_status(spark, laid: DataFrame, shards: int, batch_size: int, steps: int) -> DataFrame:
-    per = laid.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
-    counts = {int(r["shard"]): int(r["rows"]) for r in per.collect()}
+def _shard_status(spark, total: int, shards: int, batch_size: int, steps: int) -> DataFrame:
+    # row ``pos`` of ``total`` belongs to shard pos·shards div total, so the number of rows tells all sizes
+    ends = [-(-s * total // shards) for s in range(shards + 1)]
+    counts = {s: ends[s + 1] - ends[s] for s in range(shards)}
     full = {s: counts.get(s, 0) // batch_size for s in range(shards)}
     active = [s for s in range(shards) if full[s] > 0]
     rows = []
@@ -451,7 +451,7 @@ def linear_cluster_fit(spark: SparkSession, folder: str, steps: int = 30000, lr:
     rejected = regression_data.rejected_points(main)
     rejected.write.parquet(f"{out}/rejected")
     rows_dropped = spark.read.parquet(f"{out}/rejected").count()
-    _shard_status(spark, laid, shards, batch_size, steps).write.parquet(f"{out}/shards")
+    _shard_status(spark, laid.count(), shards, batch_size, steps).write.parquet(f"{out}/shards")
     laid.unpersist()
     moments.unpersist()
     rows_df(spark, [(int(steps), w, b)], "step bigint, weight double, bias double").write.parquet(
@@ -644,3 +644,47 @@ def fit_convergence_report(spark: SparkSession, folder: str, steps: int = 30000,
         "series_id", "n", "weight", "bias", "slope", "intercept", wg.alias("weight_gap"), bg.alias("bias_gap"),
         F.coalesce((wg <= tolerance) & (bg <= tolerance), F.lit(False)).alias("converged"),
     )
+
+
+def uniform_source_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every valid linear run on noiseless examples that the cluster generates for it.
+
+    Examples are summed up to moments per run and step where they come into being;
+    only these are stored.  One row per run.
+    """
+    settings = runs.run_settings(read_table(spark, folder, "train_runs")).where(
+        (F.col("kind") == "linear") & is_finite("learning_rate") & (F.col("learning_rate") > 0)
+        & (F.col("train_steps") > 0) & (F.col("batch_size") > 0)
+    )
+    moments = write_and_read(linear.moments(run_examples(settings), ["run_id", "step"]),
+                             f"{run_folder(spark, 'uniform_source_fit')}/moments")
+    rates = moments.join(settings.select("run_id", "learning_rate"), "run_id")
+    maps = rates.select("run_id", "step", *schedule.step_map_columns(F.col("learning_rate")))
+    means = moments.groupBy("run_id").agg((F.sum(F.col("n") * F.col("mean_x")) / F.sum("n")).alias("mean_x"))
+    finite = lambda c: F.when(is_finite(c), F.col(c)).alias(c)
+    return settings.join(means, "run_id").join(schedule.final_states(maps, "run_id", "step"), "run_id").select(
+        "run_id", (F.col("batch_size") * F.col("train_steps").cast("bigint")).alias("rows"),
+        F.col("train_steps").cast("bigint").alias("step"), "mean_x", finite("weight"), finite("bias"))
+
+
+LINEAR_BACKTEST_SQL = """
+WITH u AS (
+  SELECT any_value(series_id) AS series_id, CAST(date_trunc('month', any_value(recorded_at)) AS DATE) AS month,
+         CAST(any_value(x) AS DOUBLE) AS x, CAST(any_value(y) AS DOUBLE) AS y
+  FROM xy_points WHERE isfinite(x) AND isfinite(y) AND x >= 0 AND x <= 1 GROUP BY point_id),
+m AS (SELECT series_id, month, count(*) AS n FROM u GROUP BY ALL),
+b AS (SELECT m.series_id, m.month, count(*) AS n_before,
+             CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+             CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
+      FROM m JOIN u ON u.series_id = m.series_id AND u.month < m.month GROUP BY ALL),
+e AS (SELECT b.series_id, b.month, avg((slope * x + intercept - y) ** 2) FILTER (WHERE u.month < b.month) AS mse_before,
+             avg((slope * x + intercept - y) ** 2) FILTER (WHERE u.month = b.month) AS mse
+      FROM b JOIN u ON u.series_id = b.series_id AND u.month <= b.month GROUP BY ALL)
+SELECT series_id, month, n, coalesce(n_before, 0) AS n_before, slope, intercept, mse_before, mse
+FROM m LEFT JOIN b USING (series_id, month) LEFT JOIN e USING (series_id, month)
+"""
+
+
+def linear_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each series' line holds for newer examples: fit on earlier months, test on the next one."""
+    return linear.monthly_backtest(regression_data.usable_months(_points(spark, folder)))

@@ -4,6 +4,9 @@ import struct
 
 import numpy as np
 
+from shardfit.operators import mlp
+from shardfit.operators import mlp_kernels as K
+from shardfit.plans.idx import classify_digit_files
 from shardfit.sources import idx
 
 
@@ -68,3 +71,47 @@ def test_decode_round_trip(spark):
     assert "/d/copy/a/images-idx3-ubyte.gz" in rejected_paths
     assert "/d/c/images-idx3-ubyte.gz" in rejected_paths
     assert "/d/a/labels-idx1-ubyte.gz" not in rejected_paths
+
+
+def test_images_of_files_decodes_unlabelled_files_in_pieces(spark):
+    # made-up files: more than one block of images, an empty one, and one of each problem
+    px, large = _images(2500, 7)
+    _, small = _images(2, 8)
+    files = {
+        "/d/a/images-idx3-ubyte.gz": gzip.compress(large),
+        "/d/b/images-idx3-ubyte": large,
+        "/d/c/images-idx3-ubyte": struct.pack(">iiii", 2051, 0, 28, 28),
+        "/d/a/labels-idx1-ubyte.gz": gzip.compress(_labels([1])),
+        "/d/e/images-idx3-ubyte.gz": gzip.compress(small)[:-30],
+        "/d/f/images-idx3-ubyte": b"",
+        "/d/g/images-idx3-ubyte": _labels([1] * 20),
+        "/d/h/images-idx3-ubyte": struct.pack(">iiii", 2051, 1, 28, 29) + bytes(812),
+        "/d/i/images-idx3-ubyte": small + b"x",
+    }
+    frame = spark.createDataFrame([(p, bytearray(c)) for p, c in files.items()], "path string, content binary")
+    rows = idx.images_of_files(frame).collect()
+    problems = {r.path: r.problem for r in rows if r.problem}
+    assert {p[3]: why for p, why in problems.items()} == {
+        "e": "broken gzip stream", "f": "no complete header", "g": "not an images file", "h": "images of another size",
+        "i": "length does not fit the header's count"}
+    for path in ("/d/a/images-idx3-ubyte.gz", "/d/b/images-idx3-ubyte"):
+        own = sorted((r.pos, bytes(r.pixels)) for r in rows if r.path == path)
+        assert own == [(k, p.tobytes()) for k, p in enumerate(px)]
+    assert len(rows) == 5000 + len(problems)
+
+
+def test_digits_in_files(spark, small):
+    params = spark.read.parquet(f"{small}/mlp_params.parquet")
+    p = mlp.latest_state(params, 9000006)[1]
+    images = {(r.path, r.pos): r.pixels for r in idx.images_of_files(spark.read.parquet(f"{small}/idx_files.parquet")).collect() if r.pixels}
+    got = {(r.path, r.pos): r for r in classify_digit_files(spark, small).collect()}
+    assert set(got) == set(images) and got
+    for key, pixels in images.items():
+        probs = K.forward(np.frombuffer(pixels, np.uint8)[None] / 255.0, p)[1][0]
+        assert got[key].digit == probs.argmax() and abs(got[key].probability - probs.max()) < 1e-12
+
+
+def test_equally_probable_digits(spark):
+    p = {k: np.zeros(s) for k, s in K.shapes(4, 2, 3).items()}
+    rows = spark.createDataFrame([(1, [0.0] * 4)], "id long, features array<double>")
+    assert [(r.digit, round(r.probability, 9)) for r in mlp.classify(rows, p, "id").collect()] == [(0, 0.333333333)]

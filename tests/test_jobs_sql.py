@@ -34,6 +34,7 @@ JOBS = [
     (regression, "fit_linear_async", "FIT_LINEAR_ASYNC_SQL"),
     (regression, "checkpoint_loss_curve", "CHECKPOINT_LOSS_CURVE_SQL"),
     (regression, "fit_convergence_report", "FIT_CONVERGENCE_REPORT_SQL"),
+    (regression, "linear_backtest", "LINEAR_BACKTEST_SQL"),
     (events, "events_gradient_check", "EVENTS_GRADIENT_CHECK_SQL"),
     (events, "events_minibatch_fit", "EVENTS_MINIBATCH_FIT_SQL"),
     (events, "events_two_shard_fit", "EVENTS_TWO_SHARD_FIT_SQL"),
@@ -49,12 +50,14 @@ JOBS = [
     (digits, "mlp_predict", "MLP_PREDICT_SQL"),
     (digits, "cross_entropy_by_split", "CROSS_ENTROPY_BY_SPLIT_SQL"),
     (digits, "mlp_checkpoint_eval", "MLP_CHECKPOINT_EVAL_SQL"),
+    (digits, "digit_confusion_report", "DIGIT_CONFUSION_REPORT_SQL"),
     (digits, "mlp_gradient", "MLP_GRADIENT_SQL"),
     (digits, "mlp_adam_step", "MLP_ADAM_STEP_SQL"),
     (runs, "run_settings", "RUN_SETTINGS_SQL"),
     (runs, "run_lineage", "RUN_LINEAGE_SQL"),
     (runs, "run_final_state", "RUN_FINAL_STATE_SQL"),
     (runs, "worker_step_report", "WORKER_STEP_REPORT_SQL"),
+    (runs, "worker_scaling_report", "WORKER_SCALING_REPORT_SQL"),
     (runs, "training_trace", "TRAINING_TRACE_SQL"),
     (runs, "loss_summary", "LOSS_SUMMARY_SQL"),
     (runs, "diverged_runs", "DIVERGED_RUNS_SQL"),

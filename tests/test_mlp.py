@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shardfit.operators import mlp
 from shardfit.operators import mlp_kernels as K
@@ -171,3 +172,21 @@ def test_unflatten_copies_and_adam_matches_formula():
     for k in K.TENSORS:
         assert np.array_equal(q[k], want[k][0])
         assert np.array_equal(m[k], want[k][1]) and np.array_equal(v[k], want[k][2])
+
+
+def test_saves_are_evaluated_in_chunks(spark):
+    draw = np.random.default_rng(6)
+    x, y = draw.random((50, 8)), draw.integers(0, 3, 50)
+    rows = _features_df(spark, x, y).withColumn("split", F.when(F.col("image_id") < 10, "test"))
+    saves, states = None, {(run, step): K.init_params(8, 4, 3, seed=run + step) for run in (1, 2) for step in (0, 5)}
+    for (run, step), p in states.items():
+        frame = mlp.state_frame(spark, p).select(F.lit(run).cast("long").alias("run_id"), F.lit(step).cast("long").alias("step"), "*")
+        saves = frame if saves is None else saves.unionByName(frame)
+    for limit in (60, 120, 10_000):  # one save, two saves and all of them at a time
+        got = {(r.run_id, r.step, r.split): (r.n, r.cross_entropy) for r in mlp.evaluate_saves(rows, saves, limit=limit).collect()}
+        assert len(got) == 8
+        for key, p in states.items():
+            assert got[(*key, "test")] == (10, pytest.approx(K.loss_and_gradient(x[:10], y[:10], p)[0]))
+            assert got[(*key, None)] == (40, pytest.approx(K.loss_and_gradient(x[10:], y[10:], p)[0]))
+    with pytest.raises(ValueError):
+        mlp.evaluate_saves(rows, saves, limit=40)
