@@ -9,6 +9,8 @@ one task, which applies them in order and writes the state it reached.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -454,56 +456,63 @@ def train_segments(
     return p, K.unflatten(state[1], shape_like), K.unflatten(state[2], shape_like), updates
 
 
-ROUND_SCHEMA = T.StructType([
-    T.StructField("shard", T.IntegerType()), T.StructField("rows", T.LongType()),
-    T.StructField("value", T.BinaryType()), T.StructField("m", T.BinaryType()),
-    T.StructField("v", T.BinaryType()),
-])
+def store_rounds(feed: DataFrame, path: str, local_steps: int) -> None:
+    """Store the rows of data-parallel training with one file per round and shard.
 
+    ``feed`` has ``step`` (from 0), ``worker`` (the shard), ``label`` and ``pixels``.
+    """
+    rounds = feed.withColumn("round", F.expr(f"step div {int(local_steps)}"))
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rounds.repartition(tasks, "round", "worker").sortWithinPartitions("round", "worker", "step")
+    # a single row group keeps a file in one task when it is read
+    dealt.write.option("parquet.block.size", 1 << 30).partitionBy("round", "worker").parquet(path)
 
-def local_round(spark: SparkSession, feed: DataFrame, params: dict, m: dict, v: dict, lr: float,
-                first_t: int, weights: dict):
-    """One data-parallel round: every shard runs its local Adam steps in its own task.
 
-    ``feed`` holds this round's ``step, worker (= shard), label, pixels``
-    rows.  Returns the averages of parameters and moments, weighted by
-    ``weights[shard]`` (the shard's training rows).
-    """
-    shape_like = {k: a.copy() for k, a in params.items()}
-    width = int(params["hid_w"].shape[0])
-    shipped = spark.sparkContext.broadcast((K.flatten(params), K.flatten(m), K.flatten(v)))
+def local_round(spark: SparkSession, path: str, number: int, state: tuple[dict, dict, dict], lr: float,
+                first_t: int, weights: dict[int, int]) -> tuple[dict, dict, dict]:
+    """One data-parallel round: every shard runs its local Adam steps in the task that reads its file.
 
-    def run(key, table):
-        pv, mv, vv = shipped.value
-        p, mm, vvv = (K.unflatten(a, shape_like) for a in (pv, mv, vv))
-        steps_col = table.column("step").to_numpy()
-        labels = table.column("label").to_numpy().astype(np.int64)
-        x = byte_matrix(table.column("pixels"), width)
-        order = np.argsort(steps_col, kind="stable")
-        steps_col, labels, x = steps_col[order], labels[order], x[order]
-        bounds = np.flatnonzero(np.diff(steps_col)) + 1
-        t = first_t
-        for idx in np.split(np.arange(len(steps_col)), bounds):
-            _, g = K.loss_and_gradient(x[idx] / 255.0, labels[idx], p)
-            K.adam_step(p, mm, vvv, g, t, lr)
-            t += 1
-        return pa.table({
-            "shard": pa.array([int(key[0].as_py())], pa.int32()),
-            "rows": pa.array([len(labels)], pa.int64()),
-            "value": pa.array([_vec(K.flatten(p))], pa.binary()),
-            "m": pa.array([_vec(K.flatten(mm))], pa.binary()),
-            "v": pa.array([_vec(K.flatten(vvv))], pa.binary()),
-        })
+    ``path`` was written by ``store_rounds``.  Returns the averages of parameters
+    and moments, weighted by ``weights[shard]`` (the shard's training rows).
+    """
+    shape_like, size = state[0], _size(state[0])
+    shipped = spark.sparkContext.broadcast([K.flatten(part) for part in state])
+    total, width = sum(weights.values()), int(shape_like["hid_w"].shape[0])
+
+    def train(table: pa.Table) -> np.ndarray:
+        p, m, v = (K.unflatten(a, shape_like) for a in shipped.value)
+        steps, labels = table["step"].to_numpy(), table["label"].to_numpy().astype(np.int64)
+        x = byte_matrix(table["pixels"], width)
+        order = np.argsort(steps, kind="stable")
+        for t, own in enumerate(np.split(order, np.flatnonzero(np.diff(steps[order])) + 1), first_t):
+            _, g = K.loss_and_gradient(x[own] / 255.0, labels[own], p)
+            K.adam_step(p, m, v, g, t, lr)
+        return np.concatenate([K.flatten(part) for part in (p, m, v)])
 
-    got = feed.select("step", "worker", "label", "pixels").groupBy("worker").applyInArrow(
-        run, ROUND_SCHEMA).collect()
-    total = float(sum(weights[int(r["shard"])] for r in got))
-    acc = [np.zeros(K.flatten(params).size) for _ in range(3)]
-    for r in got:
-        share = weights[int(r["shard"])] / total
-        for a, col in zip(acc, ("value", "m", "v")):
-            a += share * np.frombuffer(r[col], dtype=np.float64)
-    return tuple(K.unflatten(a, shape_like) for a in acc)
+    def run(batches):
+        # the files of a task come one after another, so a shard is done when the next one begins
+        done, added, shard, held = 0, np.zeros(3 * size), None, []
+        for batch in chain(batches, [None]):
+            workers = batch["worker"].to_numpy() if batch is not None else np.array([-1])
+            for own in np.split(np.arange(len(workers)), np.flatnonzero(np.diff(workers)) + 1):
+                if not len(own):
+                    continue
+                if workers[own[0]] != shard and held:
+                    added += weights[int(shard)] / total * train(pa.Table.from_batches(held))
+                    done, held = done + 1, []
+                shard = workers[own[0]]
+                if batch is not None:
+                    held.append(batch.slice(own[0], len(own)))
+        if done:
+            yield partial_sum(done, 0.0, added)
+
+    schema = "step bigint, label int, pixels binary, round int, worker int"
+    rows = spark.read.schema(schema).parquet(path).where(F.col("round") == number).select("step", "worker", "label", "pixels")
+    done, _, average = tree_sum(rows.mapInArrow(run, SUM_SCHEMA), len(weights))
+    shipped.unpersist()
+    if done != len(weights):
+        raise RuntimeError(f"round {number} was trained by {done} tasks' shards instead of {len(weights)}")
+    return tuple(K.unflatten(part, shape_like) for part in np.split(average, 3))
 
 
 def write_round(spark: SparkSession, p: dict, m: dict, v: dict, round_no: int, step: int, path: str) -> None:

@@ -67,8 +67,9 @@ def compose_blocks(maps: DataFrame, order: str, block: int, by: Sequence[str] =
     def compose(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order)
         acc = np.eye(3)
-        for m in _matrices(pdf):
-            acc = m @ acc
+        with np.errstate(over="ignore", invalid="ignore"):  # schedules may diverge
+            for m in _matrices(pdf):
+                acc = m @ acc
         row = {c: pdf[c].iloc[0] for c in by} | {"_block": int(pdf["_block"].iloc[0]), "count": len(pdf)}
         row.update(
             a11=acc[0, 0], a12=acc[0, 1], a13=acc[0, 2], a21=acc[1, 0], a22=acc[1, 1], a23=acc[1, 2]

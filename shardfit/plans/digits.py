@@ -460,12 +460,12 @@ def _half_shards(train: DataFrame, shards: int = 2) -> DataFrame:
 
 def fit_mlp_data_parallel(spark: SparkSession, folder: str, rounds: int = 100, local_steps: int = 50,
                           hidden: int = 100, lr: float = 0.01, batch_size: int = 100,
-                          seed: int = 42) -> DataFrame:
-    """Two shards take 50 local Adam steps per round, then average parameters and moments."""
+                          seed: int = 42, shards: int = 2) -> DataFrame:
+    """Each shard takes 50 local Adam steps per round, then parameters and moments are averaged."""
     imgs = _images(spark, folder)
     out = run_folder(spark, "fit_mlp_data_parallel")
     rows = digits.holdout_split(imgs).persist()
-    train = _half_shards(rows.where(F.col("split") == "train")).persist()
+    train = _half_shards(rows.where(F.col("split") == "train"), shards).persist()
     sizes = {int(r["shard"]): int(r["count"]) for r in train.groupBy("shard").count().collect()}
     total_local = rounds * local_steps
     feeds = []
@@ -475,15 +475,11 @@ def fit_mlp_data_parallel(spark: SparkSession, folder: str, rounds: int = 100, l
     feed = feeds[0]
     for f in feeds[1:]:
         feed = feed.unionByName(f)
-    feed = feed.withColumn("round", F.expr(f"step div {local_steps}"))
-    feed.write.partitionBy("round").parquet(f"{out}/feed")
-    stored = spark.read.parquet(f"{out}/feed")
+    mlp.store_rounds(feed, f"{out}/feed", local_steps)
     p = K.init_params(784, hidden, 10, seed)
     m, v = K.zeros_like(p), K.zeros_like(p)
-    weights = {s: sizes[s] for s in sizes}
     for r in range(rounds):
-        p, m, v = mlp.local_round(spark, stored.where(F.col("round") == r), p, m, v, lr,
-                                  first_t=r * local_steps + 1, weights=weights)
+        p, m, v = mlp.local_round(spark, f"{out}/feed", r, (p, m, v), lr, r * local_steps + 1, sizes)
         mlp.write_round(spark, p, m, v, r, (r + 1) * local_steps * len(sizes), f"{out}/rounds")
     steps = rounds * local_steps * len(sizes)
     _save_state(spark, p, m, v, steps, f"{out}/model")

@@ -262,7 +262,7 @@ def mlp_checkpoint_merge(spark: SparkSession, folder: str) -> DataFrame:
 WORKER_SCALING_REPORT_SQL = """
 WITH t AS (SELECT run_id, global_step, min(logged_at) AS since FROM step_log GROUP BY ALL),
 s AS (SELECT run_id, max(global_step) - min(global_step) AS updates,
-             epoch_us(arg_max(since, global_step)) / 1e6 - epoch_us(arg_min(since, global_step)) / 1e6 AS seconds
+             (epoch_us(arg_max(since, global_step)) - epoch_us(arg_min(since, global_step))) / 1e6 AS seconds
       FROM t GROUP BY run_id)
 SELECT lower(trim(kind, ' \t\n\r')) AS kind, workers, count(*) AS runs, CAST(sum(updates) AS BIGINT) AS updates,
        sum(seconds) AS seconds, sum(updates) / sum(seconds) AS updates_per_second

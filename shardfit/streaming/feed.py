@@ -9,11 +9,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shardfit.functions import is_finite
 from shardfit.operators.runs import LINE_COLUMNS, final_line_struct
+from shardfit.sources.buckets import BucketedTable
 from shardfit.sources.versioned import VersionedTable
 from shardfit.streaming.runner import drain
 
@@ -49,94 +51,47 @@ def _typed(rows: DataFrame) -> DataFrame:
     )
 
 
-def _best_deliveries(stream: DataFrame) -> DataFrame:
-    """Streaming first delivery per key, kept in Spark's state store.
-
-    In update mode each trigger emits only the keys it touched, each with the
-    best delivery seen so far.
-    """
-    rest = [c for c in FEED_COLUMNS if c not in KEY]
-    typed = _typed(stream)
-    return typed.select(*KEY, F.struct(*[F.col(c) for c in rest]).alias("_r"), delivery_order().alias("_o")) \
-        .groupBy(*KEY).agg(F.min_by("_r", "_o").alias("_r"), F.min("_o").alias("_o"))
+BUCKET = 1000
+"""Neighbouring batches that are stored together; a batch has 100 rows at most."""
 
 
-def merged_deliveries(spark: SparkSession, log: str) -> DataFrame:
-    """The keyed table from its change log: per key, the best delivery logged."""
-    from shardfit.session import path_exists
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.floor(F.col("batch_id") / BUCKET))
 
-    if not path_exists(spark, log):
-        return None
-    rest = [c for c in FEED_COLUMNS if c not in KEY]
-    best = spark.read.parquet(log).groupBy(*KEY).agg(F.min_by("_r", "_o").alias("_r"))
-    return best.select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
-
-def _write_changes(df: DataFrame, log: str, epoch: int) -> None:
-    # replaying a micro-batch rewrites the same folder with the same rows
-    df.select(*KEY, "_r", "_o").write.mode("overwrite").parquet(f"{log}/epoch={epoch:012d}")
+def _merged_feed(stream: DataFrame, state_dir: str) -> BucketedTable:
+    """Drain the feed into the keyed table; the first delivery of each row wins."""
+    typed = _typed(stream)
+    table = BucketedTable(stream.sparkSession, f"{state_dir}/table", typed.schema)
+    pick = lambda rows: _bucketed(first_deliveries(rows))
+    drain(typed, lambda df, epoch: table.merge(epoch + 1, _bucketed(df), pick), f"{state_dir}/_stream")
+    return table
 
 
 def upsert_feed(stream: DataFrame, state_dir: str) -> DataFrame:
     """Drain the feed stream into the keyed batch table and return that table.
 
-    Work per micro-batch is proportional to the rows it brings: the state
-    store holds each key's best delivery, and only changed keys are appended
-    to the table's change log.
+    Batches arrive nearly in order, so a micro-batch rewrites the newest buckets
+    and those of its late rows.  The table itself tells which delivery came first;
+    the stream keeps no other state.
     """
-    spark = stream.sparkSession
-    log = f"{state_dir}/changes"
-    drain(_best_deliveries(stream), lambda df, epoch: _write_changes(df, log, epoch),
-          f"{state_dir}/_stream", output_mode="update")
-    out = merged_deliveries(spark, log)
-    if out is None:
-        return spark.createDataFrame([], _typed(stream).schema)
-    return out
-
-
-MAX_LISTED_BATCHES = 10000
+    return _merged_feed(stream, state_dir).read().select(*FEED_COLUMNS)
 
 
 def score_feed(stream: DataFrame, state_dir: str, weight: float, bias: float) -> DataFrame:
     """Per batch: n and mean squared error of ``weight·x + bias`` on first deliveries.
 
-    Each micro-batch logs its changed first deliveries, re-scores only the
-    batch ids it touched (reading just those ids from the log), and logs the
-    new scores; a batch's latest logged score is its result.
+    Arriving rows go into the keyed table first.  Once all that is there has been
+    merged, the batches of changed buckets are scored, each of them once.
     """
-    spark = stream.sparkSession
-    log = f"{state_dir}/changes"
-    scores_log = f"{state_dir}/scores"
+    table = _merged_feed(stream, state_dir)
     e = F.lit(float(weight)) * F.col("x") + F.lit(float(bias)) - F.col("y")
-
-    def handle(changed: DataFrame, epoch: int) -> None:
-        _write_changes(changed, log, epoch)
-        # continue from the written changes, not from the micro-batch's own plan
-        touched = spark.read.parquet(f"{log}/epoch={epoch:012d}").select("batch_id").distinct()
-        ids = [r[0] for r in touched.limit(MAX_LISTED_BATCHES + 1).collect()]
-        logged = spark.read.parquet(log)
-        if len(ids) <= MAX_LISTED_BATCHES:
-            logged = logged.where(F.col("batch_id").isin(ids))  # pushed to the scan
-        else:
-            logged = logged.join(touched, "batch_id", "left_semi")
-        firsts = logged.groupBy(*KEY).agg(F.min_by("_r", "_o").alias("_r")).select(
-            "batch_id", F.col("_r.x").alias("x"), F.col("_r.y").alias("y"))
-        scored = firsts.where(is_finite("x") & is_finite("y")).groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"))
-        # a touched batch left with no usable row gets n = 0, which hides its old score
-        fresh = touched.join(scored, "batch_id", "left").select(
-            "batch_id", F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"), "mse")
-        fresh.withColumn("_epoch", F.lit(epoch)).write.mode("overwrite").parquet(
-            f"{scores_log}/epoch={epoch:012d}")
-
-    drain(_best_deliveries(stream), handle, f"{state_dir}/_stream", output_mode="update")
-    from shardfit.session import path_exists
-
-    if not path_exists(spark, scores_log):
-        return spark.createDataFrame([], "batch_id bigint, n bigint, mse double")
-    latest = spark.read.parquet(scores_log).groupBy("batch_id").agg(
-        F.max_by(F.struct("n", "mse"), "_epoch").alias("_s"))
-    return latest.where(F.col("_s.n") > 0).select("batch_id", F.col("_s.n").alias("n"), F.col("_s.mse").alias("mse"))
+    schema = T._parse_datatype_string("batch_id bigint, n bigint, mse double")
+    scores = BucketedTable(stream.sparkSession, f"{state_dir}/scores", schema)
+    fresh = table.read(since=scores.version()).where(is_finite("x") & is_finite("y"))
+    fresh = fresh.groupBy("bucket", "batch_id").agg(F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"))
+    scores.merge(table.version(), fresh)
+    return scores.read().drop("bucket")
 
 
 def trace_progress(stream: DataFrame, state_dir: str) -> DataFrame:

@@ -190,3 +190,27 @@ def test_saves_are_evaluated_in_chunks(spark):
             assert got[(*key, None)] == (40, pytest.approx(K.loss_and_gradient(x[10:], y[10:], p)[0]))
     with pytest.raises(ValueError):
         mlp.evaluate_saves(rows, saves, limit=40)
+
+
+@pytest.mark.parametrize("workers", [2, 11])
+def test_two_data_parallel_rounds_equal_a_plain_loop(spark, scratch, workers):
+    df, ref = _pixel_feed(spark, 6, workers=workers)
+    mlp.store_rounds(df, f"{scratch}/feed", 3)
+    weights = {w: 4 + w for w in range(workers)}
+    p0 = K.init_params(784, 8, 10, seed=5)
+    got = want = (p0, K.zeros_like(p0), K.zeros_like(p0))
+    for r in range(2):
+        got = mlp.local_round(spark, f"{scratch}/feed", r, got, 0.01, 3 * r + 1, weights)
+        total = [K.zeros_like(p0) for _ in range(3)]
+        for w, weight in weights.items():
+            own = [{k: a.copy() for k, a in part.items()} for part in want]
+            for t, _, px, lab in (b for b in ref if b[1] == w and b[0] // 3 == r):
+                K.adam_step(*own, K.loss_and_gradient(px / 255.0, lab, own[0])[1], t + 1, 0.01)
+            for sums, part in zip(total, own):
+                for k in K.TENSORS:
+                    sums[k] += part[k] * weight / sum(weights.values())
+        want = total
+    for a, b in zip(got, want):
+        assert all(np.allclose(a[k], b[k], atol=1e-12) for k in K.TENSORS)
+    with pytest.raises(RuntimeError):
+        mlp.local_round(spark, f"{scratch}/feed", 0, got, 0.01, 1, weights | {workers: 1})

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import itertools
 import os
 import time
@@ -7,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from shardfit.sources.buckets import BucketedTable
 from shardfit.sources.tables import stream_table
 from shardfit.streaming import feed, online_linear
 
@@ -133,6 +136,8 @@ def test_feed_upsert_first_delivery_wins(spark, scratch):
     rows = {(r["batch_id"], r["row_no"]): r for r in out.collect()}
     assert len(rows) == 499
     assert rows[(2, 10)]["producer"] == 0
+    # the table holds each row once, as replaced buckets are gone
+    assert spark.read.parquet(f"{state}/table/rows").count() == 499
     again = feed.upsert_feed(stream_table(spark, src, "xy_feed"), state)
     assert again.count() == 499
     whole = spark.read.parquet(os.path.join(src, "xy_feed.parquet"))
@@ -156,6 +161,8 @@ def test_trace_progress_counts_distinct_lines(spark, scratch):
     _write_parts(src, "step_log", t, [2, 4])
     out = feed.trace_progress(stream_table(spark, src, "step_log", max_files_per_trigger=1),
                               os.path.join(scratch, "s"))
+    # keyed state is in RocksDB, whose snapshots are zip files
+    assert glob.glob(f"{scratch}/s/_lines/state/**/*.zip", recursive=True)
     got = {r["run_id"]: r for r in out.collect()}
     assert got[1]["lines"] == 3 and got[1]["last_step"] == 3 and got[1]["latest_loss"] == 0.4
     assert got[1]["last_logged_at"].replace(tzinfo=None) == base + dt.timedelta(seconds=9)
@@ -177,6 +184,26 @@ def test_feed_scoring_over_files(spark, scratch):
         assert got[b][1] == pytest.approx(mse, abs=1e-12)
 
 
+def test_bucketed_table(spark, scratch):
+    schema = spark.createDataFrame([], "key long, value string").schema
+    rows = lambda *r: spark.createDataFrame(list(r), "key long, value string").withColumn("bucket", F.floor(F.col("key") / 10))
+    first = lambda df: df.groupBy("key").agg(F.min("value").alias("value")).withColumn("bucket", F.floor(F.col("key") / 10))
+    seen = lambda table, **k: sorted(tuple(r) for r in table.read(**k).select("key", "value").collect())
+    table = BucketedTable(spark, scratch, schema)
+    assert seen(table) == [] and table.version() == 0
+    table.merge(1, rows((1, "b"), (25, "b"), (-3, "b")), first)
+    table.merge(2, rows((1, "a"), (2, "c")), first)
+    table.merge(2, rows((1, "0"), (2, "0")), first)  # a repeated merge
+    want = [(-3, "b"), (1, "a"), (2, "c"), (25, "b")]
+    assert seen(table) == want and seen(table, since=1) == want[1:3]
+    later = BucketedTable(spark, scratch, schema)
+    later.merge(3, rows((25, "a"), (25, "d")), first)
+    assert seen(later) == [*want[:3], (25, "a")]
+    assert spark.read.parquet(f"{scratch}/rows").where("key = 25").count() == 2  # another run's folder stays
+    later.merge(4, rows((7, "z")))
+    assert seen(later) == [(-3, "b"), (7, "z"), (25, "a")]
+
+
 def test_online_feed_restart_equals_uninterrupted(spark, scratch):
     t = _feed_rows()
     cuts = [120, 300, 450]
