@@ -16,7 +16,7 @@ from shardfit.operators import digits, full_batch, mlp
 from shardfit.operators import mlp_kernels as K
 from shardfit.operators.batching import shuffled_batches
 from shardfit.operators.ranking import with_position
-from shardfit.plans.io import run_folder, write_and_read
+from shardfit.plans.io import rows_df, run_folder, write_and_read
 from shardfit.sources.tables import read_table
 
 SCORING_RUN, SCORING_STEP = 9000006, 10000
@@ -623,3 +623,25 @@ def digit_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
     images.unpersist()
     per_label = Window.partitionBy("run_id", "label")
     return counts.withColumn("share", F.col("images") / F.sum("images").over(per_label))
+
+
+def digit_settings_search(spark: SparkSession, folder: str, widths: tuple[int, ...] = (32, 100),
+                          rates: tuple[float, ...] = (0.001, 0.01, 0.1), folds: int = 3, steps: int = 100) -> DataFrame:
+    """Compare hidden widths and learning rates by cross-validation; train the best on all images and save it.
+
+    One row per setting: the losses of all folds added up, each under a network that
+    was trained on the others.  Of equal settings the narrower, then the slower one is best.
+    """
+    out = run_folder(spark, "digit_settings_search")
+    ranked = digits.holdout_split(_images(spark, folder)).select("image_id", (F.col("pos") % folds).cast("int").alias("fold"), "label", "pixels")
+    rows = _spread(ranked, f"{out}/images").drop("image_id").persist()
+    settings = [(width, rate) for width in widths for rate in rates]
+    candidates = [full_batch.Candidate(wave_start(784, width, 10), rate, fold) for width, rate in settings for fold in range(folds)]
+    losses = full_batch.cross_validate(rows, candidates, steps)
+    total = [sum(losses[folds * k: folds * (k + 1)]) for k in range(len(settings))]
+    width, rate = best = min(zip(total, settings))[1]
+    full_batch.train(rows.select("label", "pixels"), wave_start(784, width, 10), steps, f"{out}/best", rate)
+    n = rows.count()
+    rows.unpersist()
+    return rows_df(spark, [(*setting, n, loss, setting == best) for setting, loss in zip(settings, total)],
+                   "hidden_units int, learning_rate double, n bigint, cross_entropy double, best boolean")

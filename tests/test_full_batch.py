@@ -102,3 +102,22 @@ def test_resumed_classifier_ends_like_an_unbroken_one(spark, small):
     got = rows.collect()
     assert len(got) == sum(a.size for a in p.values()) and all(r.same and r.step == 4 for r in got)
     assert all(abs(r.value - want[r.tensor].reshape(-1, want[r.tensor].shape[-1])[r.i, r.j]) < 1e-9 for r in got)
+
+
+def test_settings_search_equals_plain_loops(spark, small):
+    rows = digits.digits.holdout_split(spark.read.parquet(f"{small}/digit_images.parquet")).orderBy("image_id").collect()
+    x, y = np.array([np.frombuffer(r.pixels, np.uint8) for r in rows]) / 255.0, np.array([r.label for r in rows])
+    fold, want = np.arange(len(y)) % 3, {}
+    for width in (5, 8):
+        for rate in (0.01, 0.1):
+            loss = 0.0
+            for f in range(3):
+                p = digits.wave_start(784, width, 10)
+                m, v = K.zeros_like(p), K.zeros_like(p)
+                for t in (1, 2, 3):
+                    K.adam_step(p, m, v, K.loss_and_gradient(x[fold != f], y[fold != f], p)[1], t, rate)
+                loss += K.loss_and_gradient(x[fold == f], y[fold == f], p)[0]
+            want[width, rate] = loss
+    got = digits.digit_settings_search(spark, small, widths=(5, 8), rates=(0.01, 0.1), steps=3).collect()
+    assert {(r.hidden_units, r.learning_rate): r.cross_entropy for r in got} == pytest.approx(want, rel=1e-9)
+    assert [(r.hidden_units, r.learning_rate) for r in got if r.best] == [min(want, key=want.get)] and {r.n for r in got} == {len(y)}
