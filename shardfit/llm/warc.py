@@ -14,8 +14,10 @@ records that can be reached.  The rest is payload, and is put back into the
 record that it was cut from.  Only offsets and lengths are shuffled, besides
 the few records that contain a candidate.
 
-A null payload is written as an empty one.  Bytes behind a broken header cannot
-be reached and yield no record.  An empty folder of archives gives no rows.
+A null payload is written as an empty one.  A record whose length does not lead to
+another record or the file's end is damaged: it yields no row, nor does what stands
+behind it in its file, which cannot be reached.  ``unreachable`` tells how much
+that is.  An empty folder of archives gives no rows.
 """
 
 from __future__ import annotations
@@ -117,26 +119,48 @@ def _reached(candidates: DataFrame) -> DataFrame:
     return reached
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all archives under ``path``.
-
-    Columns: ``record_id``, ``record_type``, ``target_uri``, ``refers_to``,
-    ``digest``, ``size`` (of the full payload, also for revisits) and
-    ``payload`` (binary; empty for revisits).
-    """
-    pieces = spark.read.option("lineSep", MAGIC).text(path).select(
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The archives' text, cut at every place where a record may begin."""
+    return spark.read.option("lineSep", MAGIC).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
+
+
+def _cut(pieces: DataFrame) -> DataFrame:
+    """Pieces that are no whole record, with the ``owner`` record that they belong to, or null."""
     candidates = saved(_candidates(pieces), "warc-candidates")
     entered = _reached(candidates)
     order = Window.partitionBy("file").orderBy("offset")
     real = F.col("entry").isNotNull() & (F.col("offset") >= F.col("entry")) & F.col("content").isNotNull()
     judged = candidates.join(entered, ["file", "run"], "left").withColumn("real", real)
     judged = judged.withColumn("whole", F.col("real") & (F.col("successor") == F.col("offset") + len(MAGIC) + F.col("size")))
-    # what is no record belongs to the record before it
-    judged = judged.withColumn("owner", F.last(F.when(F.col("real"), F.col("offset")), ignorenulls=True).over(order))
-    odd = saved(judged.where("not whole").select("file", "block", "line", "offset", "owner"), "warc-odd")
+    # what is no record belongs to the record before it, up to that record's end
+    before = lambda value: F.last(F.when(F.col("real"), F.col(value)), ignorenulls=True).over(order)
+    judged = judged.withColumn("owner", before("offset")).withColumn("until", before("successor"))
+    odd = judged.where("not whole and (offset >= 0 or size > 0)").withColumn("owner", F.when(F.col("offset") < F.col("until"), F.col("owner")))
+    odd = saved(odd.select("file", "block", "line", "offset", "size", "owner", "until"), "warc-odd")
+    # only lengths are summed here, so a damaged record that claims the rest of its file costs nothing
+    sums = odd.where("owner is not null").groupBy("file", "owner").agg(F.sum(F.col("size") + len(MAGIC)).alias("bytes"), F.max("until").alias("until"))
+    sound = sums.where("bytes = until - owner").select("file", "owner", F.lit(True).alias("sound"))
+    return odd.join(sound, ["file", "owner"], "left").select("file", "block", "line", "offset", "size", F.when(F.col("sound"), F.col("owner")).alias("owner"))
+
+
+def unreachable(spark: SparkSession, path: str) -> DataFrame:
+    """Per damaged archive: ``file``, ``offset`` of the first lost byte, and the number of lost ``bytes``."""
+    lost = _cut(_pieces(spark, path)).where("owner is null")
+    return lost.groupBy("file").agg(F.greatest(F.min("offset"), F.lit(0)).alias("offset"), F.sum(F.col("size") + len(MAGIC)).alias("bytes"))
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """Records of all archives under ``path``.
+
+    Columns: ``record_id``, ``record_type``, ``target_uri``, ``refers_to``,
+    ``digest``, ``size`` (of the full payload, also for revisits) and
+    ``payload`` (binary; empty for revisits).
+    """
+    pieces = _pieces(spark, path)
+    odd = saved(_cut(pieces), "warc-parts")
     plain = pieces.join(odd.select("file", "block", "line"), ["file", "block", "line"], "left_anti").select("value")
     parts = pieces.join(odd, ["file", "block", "line"]).where("owner is not null").groupBy("file", "owner").agg(
         F.sort_array(F.collect_list(F.struct("offset", "value"))).alias("parts")

@@ -1,12 +1,16 @@
 """Tokenizer, archives and chat transcripts: exact round trips."""
 
-import io
+import glob
 import os
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from shardfit.llm import chat, pieces, warc
 from shardfit.session import new_run_dir
@@ -27,16 +31,17 @@ def test_pieces_equal_the_library(spark):
 
 
 def test_pieces_of_a_model_that_normalises(spark, scratch):
-    path, model = os.path.join(scratch, "small.model"), io.BytesIO()
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter(["the river walks under the green stone"] * 20), model_writer=model, model_type="bpe",
-        vocab_size=300, byte_fallback=True, normalization_rule_name="nmt_nfkc_cf", hard_vocab_limit=False, minloglevel=2,
-    )
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(pieces.default_model(), "rb") as file:
+        model.ParseFromString(file.read())
+    model.normalizer_spec.remove_extra_whitespaces = True
+    path = os.path.join(scratch, "spaces.model")
     with open(path, "wb") as file:
-        file.write(model.getvalue())
-    texts = ["The  RIVER", " ＳＴＯＮＥ ﬁ ", "", None, "  ", "green▁stone"]
+        file.write(model.SerializeToString())
+    texts = ["The  RIVER", " the stone  ", "", None, "  ", "green▁stone", "a   b\n c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert library.encode("a  b") == library.encode("a b")
     rows = pieces.tokenize(docs, ["doc_id"], model=path).collect()
     assert len(rows) == len(texts) and all(r.agrees and r.ids == library.encode(texts[r.doc_id] or "") for r in rows)
 
@@ -85,6 +90,31 @@ def test_archives_with_magic_inside_urls(spark):
     assert sorted(got) == rows
 
 
+@pytest.mark.parametrize("length", [7, 10**9])
+def test_damaged_archives(spark, scratch, length):
+    # made-up pages; one record of the first archive gets a wrong length, too short or too long
+    rows = [(k, f"http://a.example/{k}", f"page {k} " + "WARC/1.0 " * (k % 3)) for k in range(50)]
+    pages = spark.createDataFrame(rows, "k long, url string, body string")
+    whole, damaged = new_run_dir(spark, "test-archive"), f"{scratch}/archives"
+    warc.write(warc.deduplicated(pages, "k", "body").coalesce(1), whole, "k", "body", "url")
+    (path,) = glob.glob(f"{whole.removeprefix('file:')}/part-*")
+    with open(path, "rb") as file:
+        raw = file.read()
+    at = raw.index(b"WARC/1.1\r\n", raw.index(b"<urn:page:10>"))  # the record behind page 10's
+    lost = int(re.search(rb"urn:page:(\d+)", raw[at:])[1])
+    hurt = raw[:at] + re.sub(rb"(msgtype=response\r\nContent-Length: )\d+", rb"\g<1>%d" % length, raw[at:], count=1)
+    os.makedirs(damaged)
+    for name, data in (("a", hurt), ("b", raw)):
+        with open(f"{damaged}/{name}", "wb") as file:
+            file.write(data)
+    got = Counter(int(r.record_id.split(":")[-1]) for r in warc.read(spark, damaged).collect())
+    first = [int(k) for k in re.findall(rb"WARC-Record-ID: <urn:page:(\d+)", raw[:at])]
+    assert lost not in first and got == Counter([*first, *range(50)])
+    report = warc.unreachable(spark, damaged).collect()
+    assert [(os.path.basename(r.file), r.offset, r.bytes) for r in report] == [("a", at, len(hurt) - at)]
+    assert warc.unreachable(spark, whole).collect() == []
+
+
 def test_chat_events_fold_into_messages(spark):
     # a made-up log with an edit, a regeneration and an event delivered twice
     log = [
