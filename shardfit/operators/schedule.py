@@ -139,25 +139,22 @@ def replay(
         pdf = pdf.sort_values(order).reset_index(drop=True)
         w, b = start_map[int(pdf["_block"].iloc[0])]
         mats = _matrices(pdf)
-        ws = np.empty(len(pdf))
-        bs = np.empty(len(pdf))
-        losses = np.empty(len(pdf))
-        for i, m in enumerate(mats):
-            if loss:
-                r = pdf.iloc[i]
-                val = (
-                    w * w * r["mean_xx"] + b * b + r["mean_yy"] + 2.0 * w * b * r["mean_x"]
-                    - 2.0 * w * r["mean_xy"] - 2.0 * b * r["mean_y"]
-                )
-                losses[i] = max(val, 0.0)
-            w, b = m[0, 0] * w + m[0, 1] * b + m[0, 2], m[1, 0] * w + m[1, 1] * b + m[1, 2]
+        ws = np.empty(len(pdf) + 1)
+        bs = np.empty(len(pdf) + 1)
+        ws[0], bs[0] = w, b
+        for i, m in enumerate(mats[:, :2].tolist(), 1):
+            (a11, a12, a13), (a21, a22, a23) = m
+            w, b = a11 * w + a12 * b + a13, a21 * w + a22 * b + a23
             ws[i] = w
             bs[i] = b
         out = pdf[[order] + extra].copy()
         if loss:
-            out["loss"] = losses
-        out["weight"] = ws
-        out["bias"] = bs
+            mx, my, mxx, mxy, myy = (pdf[c].to_numpy(float) for c in moment_cols)
+            w, b = ws[:-1], bs[:-1]
+            gaps = w * w * mxx + b * b + myy + 2.0 * w * b * mx - 2.0 * w * mxy - 2.0 * b * my
+            out["loss"] = np.maximum(gaps, 0.0)
+        out["weight"] = ws[1:]
+        out["bias"] = bs[1:]
         return out
 
     keyed = maps.select(order, *extra, *MAP_COLS, *moment_cols).withColumn(

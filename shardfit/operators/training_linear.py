@@ -91,8 +91,9 @@ def fit_data_parallel(
     batch_size: int = 100,
     weight0: float = 0.0,
     bias0: float = 0.0,
+    first_round: int = 0,
 ):
-    """Local steps per shard, then a row-weighted average, round after round.
+    """Local steps per shard, then a row-weighted average, from round ``first_round`` up to ``rounds``.
 
     Shard ``s`` makes its k-th update overall (across rounds) on its batch
     ``k mod nb_s``; its weight in the average is its rows in full batches.
@@ -106,7 +107,7 @@ def fit_data_parallel(
     nb_map = F.create_map(*[x for s in shard_ids for x in (F.lit(s), F.lit(counts[s]))])
     share = F.create_map(*[x for s in shard_ids for x in (F.lit(s), F.lit(counts[s] * batch_size / total))])
     k = F.col("id")
-    local = spark.range(0, int(rounds) * int(local_steps)).select(
+    local = spark.range(int(first_round) * int(local_steps), int(rounds) * int(local_steps)).select(
         k.alias("k"), F.explode(F.array(*[F.lit(s) for s in shard_ids])).alias("shard")
     ).select(
         "k", "shard",

@@ -493,14 +493,19 @@ def linear_cluster_trace(spark: SparkSession, folder: str, steps: int = 30000,
 
 def fit_linear_data_parallel(spark: SparkSession, folder: str, rounds: int = 300,
                              local_steps: int = 50, lr: float = 0.1) -> DataFrame:
-    """Local steps on each shard, then a row-weighted average, for 300 rounds."""
+    """Local steps on each shard, then a row-weighted average, for 300 rounds.
+
+    The model table grows while the run goes on, by a hundred finished rounds at a time.
+    """
     moments = _main_moments(spark, folder)
-    rows = training_linear.fit_data_parallel(spark, moments, lr, local_steps, rounds)
+    path, w, b = f"{run_folder(spark, 'fit_linear_data_parallel')}/model", 0.0, 0.0
+    for first in range(0, rounds, 100):
+        rows = training_linear.fit_data_parallel(spark, moments, lr, local_steps, min(rounds, first + 100),
+                                                 weight0=w, bias0=b, first_round=first)
+        rows_df(spark, rows, "round int, step bigint, weight double, bias double").write.mode("append").parquet(path)
+        w, b = rows[-1][2:]
     moments.unpersist()
-    out = run_folder(spark, "fit_linear_data_parallel")
-    return write_and_read(
-        rows_df(spark, rows, "round int, step bigint, weight double, bias double"), f"{out}/model"
-    )
+    return spark.read.parquet(path)
 
 
 def fit_linear_async(spark: SparkSession, folder: str, steps: int = 30000, lr: float = 0.1) -> DataFrame:
