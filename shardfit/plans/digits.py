@@ -553,9 +553,9 @@ def wave_start(inputs: int, hidden: int, classes: int) -> dict:
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows in enough files for all tasks to share the work on them."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Store images in files that all cores can share, with at most 80,000 images (about 64 MB) each."""
+    n = rows.count()
+    tasks = max(1, -(-n // 80_000), min(rows.sparkSession.sparkContext.defaultParallelism, n // 64))
     return write_and_read(rows.repartition(tasks, "image_id"), path)
 
 
