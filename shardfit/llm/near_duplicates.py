@@ -20,9 +20,9 @@ at least ``percent`` / 100.
 
 Equal sets count as one throughout, so thousands of copies cost no more than
 two.  A null or empty text, or one without words, has an empty set and links
-with nothing; its component is its own id.  Texts with the same id are linked by
-it.  A row with a null id links no others, and takes the component of an equal
-set if there is one.
+with nothing; its component is its own id.  Different texts with the same id are
+grouped each by its own words; the id does not link them.  A row with a null id
+links no others, and takes the component of an equal set if there is one.
 """
 
 from __future__ import annotations
