@@ -9,6 +9,10 @@ The sample is bounded: ``passages`` pieces of ``PASSAGE`` characters from at
 most ``max_documents`` labelled documents per language, both chosen by hash.
 Prediction reads whole texts.  They are parsed in blocks of ``BLOCK`` bytes,
 many blocks at once, so one very long text costs no more than many short ones.
+Each block begins with a new phrase at first.  Then the last phrase of the block before
+is carried on into it until both ways of parsing meet, so the phrases are those
+of the unbroken text.  Texts in which they do not meet, such as one letter
+repeated, are parsed again from end to end.
 
 Runs of characters other than letters count as one space, and A-Z as a-z.  A
 text that is null, or has no letter, gets the language ``und`` and score 0.
@@ -138,6 +142,16 @@ def _parser(samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return table, symbol, np.array(starts, np.int32), width, bits
 
 
+def _breaks(data: bytes, table: memoryview, state: int, width: int) -> int:
+    """How often a new phrase begins when the whole text is parsed in one go."""
+    count = 0
+    for symbol in data:
+        state = table[state * width + symbol]
+        if state < 0:
+            count, state = count + 1, -state
+    return count
+
+
 def costs(texts: pa.Array, samples: tuple[str, ...]) -> np.ndarray:
     """Bits that each text (row) costs in each language (column)."""
     table, symbol, roots, width, bits = _parser(samples)
@@ -149,16 +163,35 @@ def costs(texts: pa.Array, samples: tuple[str, ...]) -> np.ndarray:
     begin = offsets[text] + place * BLOCK
     size = np.minimum(offsets[text + 1] - begin, BLOCK)
     order = np.argsort(-size, kind="stable")
-    begin, size, text = begin[order], size[order], text[order]
-    active = np.searchsorted(-size, -np.arange(BLOCK), side="left")  # blocks longer than each step
+    active = np.searchsorted(-size[order], -np.arange(BLOCK), side="left")  # blocks longer than each step
     state = np.repeat(roots[:, None], len(text), axis=1)
     phrases = np.zeros(state.shape, np.int32)
     for step in range(int(size.max(initial=0))):
         n = active[step]
-        following = table[state[:, :n] * width + data[begin[:n] + step]]
+        following = table[state[:, :n] * width + data[begin[order[:n]] + step]]
         phrases[:, :n] += following < 0
         state[:, :n] = np.abs(following)
-    return np.stack([np.bincount(text, weights=row, minlength=len(texts)) for row in phrases], axis=1) * bits
+    ends, counts = np.empty_like(state), np.empty_like(phrases)
+    ends[:, order], counts[:, order] = state, phrases
+
+    # carry phrases on over the borders of blocks
+    language, block = np.nonzero(np.broadcast_to(place > 0, ends.shape))
+    carried, fresh = ends[language, block - 1], roots[language]
+    for step in range(BLOCK):
+        apart = (carried != fresh) & (step < size[block])
+        language, block, carried, fresh = language[apart], block[apart], carried[apart], fresh[apart]
+        if not len(block):
+            break
+        seen = data[begin[block] + step]
+        carried, fresh = table[carried * width + seen], table[fresh * width + seen]
+        counts[language, block] += (carried < 0).astype(np.int32) - (fresh < 0)
+        carried, fresh = np.abs(carried), np.abs(fresh)
+    out = np.stack([np.bincount(text, weights=row, minlength=len(texts)) for row in counts], axis=1)
+    # ways that are still apart at the end of a full block matter to the next one
+    open_ = (carried != fresh) & (offsets[text[block] + 1] > begin[block] + BLOCK)
+    for k, t in np.unique(np.stack([language[open_], text[block[open_]]], axis=1), axis=0):
+        out[t, k] = _breaks(data[offsets[t] : offsets[t + 1]].tobytes(), memoryview(table), int(roots[k]), width)
+    return out * bits
 
 
 def predict(docs: DataFrame, samples: dict[str, str], keep: list[str], text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.tables import clear_names
+from shardfit.llm.tables import clear_names, saved
 
 BROADCAST_RULES = 1_000_000
 """Rule sets up to this many rows are broadcast; larger ones are shuffled."""
@@ -61,7 +61,7 @@ def judge(pages: DataFrame, rules: DataFrame, keep: list[str], url: str = "url",
     ``rules`` has the columns ``host``, ``path`` and ``verdict`` (``allow`` or
     ``block``).  ``keep`` may not hold the four added names.
     """
-    prepared = _prepared(rules).persist()
+    prepared = saved(_prepared(rules), "url-rules")
     size = prepared.count()
     lengths = sorted(r[0] for r in prepared.select("_path_size").distinct().collect())
     if 0 < size <= BROADCAST_RULES:

@@ -86,7 +86,7 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert rows_text
     found = decontamination.contaminated(
         spark.createDataFrame(rows, "doc_id long, text string"),
-        spark.createDataFrame([(k, ", ".join(t)) for k, t in enumerate(items)] + [(7, None), (8, "too short")], "item_id long, text string"),
+        spark.createDataFrame([(k, ", ".join(t)) for k, t in enumerate(items)] + [(7, None), (8, "two words"), (10, "?!")], "item_id long, text string"),
     )
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (5, 0)]
 
@@ -100,6 +100,13 @@ def test_benchmark_passages_with_every_fourth_word_replaced(spark):
     assert sorted((r.doc_id, r.item_id, r.agreeing, r.compared) for r in found) == [(0, 0, 6, 8), (1, 1, 12, 16), (2, 2, 15, 20), (3, 3, 15, 20)]
 
 
+def test_short_benchmark_items_match_as_a_whole(spark):
+    items = [(0, "Seven"), (1, "four times two is"), (2, "what is the square of nine"), (3, ""), (4, "what is the square")]
+    docs = [(0, "Four times, two is eight"), (1, "what is the square of ten"), (2, "seven. What is the square of nine?"), (3, "times two is four"), (4, None)]
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(found.collect()) == [(0, 1, 4, 4), (1, 4, 4, 4), (2, 0, 1, 1), (2, 2, 6, 6), (2, 4, 4, 4)]
+
+
 def test_seeds_hit_every_accepted_pattern_of_replaced_words():
     for width in range(decontamination.LEAST, decontamination.STRETCH + 1):
         seeds = [sum(1 << (at + k) for k, bit in enumerate(mask) if bit == "1")

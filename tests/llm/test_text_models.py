@@ -105,6 +105,27 @@ def test_cross_parsing_counts_longest_matches():
     assert language.costs(pa.array([text]), (sample,))[0, 0] == phrases * math.log2(len(sample))
 
 
+def test_phrases_go_on_over_the_blocks_of_long_texts():
+    draw = random.Random(3)
+    words = ["river", "stone", "rivers", "tone", "green", "reed", "aaaaaaa", "e"]
+    samples = tuple(" ".join(draw.choices(words, k=60)) for _ in range(2))
+    texts = [" ".join(draw.choices(words, k=n)) for n in (1, 90, 700, 3000)] + ["a" * 5000, "q" * 1500, "a" * 700 + " green" * 900, ""]
+    got = language.costs(pa.array(texts), samples)
+    for k, sample in enumerate(samples):
+        for row, text in enumerate(texts):
+            at = phrases = 0
+            while at < len(text):
+                size = 1
+                while at + size < len(text) and text[at : at + size + 1] in sample:
+                    size += 1
+                at, phrases = at + size, phrases + 1
+            # a phrase counts once it is over; a letter that no sample has is one by itself
+            assert abs(got[row, k] / math.log2(len(sample)) - phrases) <= 1 + 1e-9, (row, k)
+            whole = language._letters(pa.array([text]))[0]
+            table, symbol, roots, width, _ = language._parser(samples)
+            assert round(got[row, k] / math.log2(len(sample))) == language._breaks(symbol[whole].tobytes(), memoryview(table), int(roots[k]), width)
+
+
 def test_lattice_sums_over_all_cuts():
     lattice = likelihood.Lattice(likelihood.read_model())
     weights = np.random.default_rng(3).normal(-5, 1, len(lattice.pieces))
