@@ -13,7 +13,9 @@ at least ``percent`` / 100.
    share as many shingles more.
 3. Documents that share a prefix shingle and lie in one chain of sizes, each at
    least ``percent`` % of the next, fall into one cluster.  So every similar pair
-   lies in a cluster, and no pairs are written out.
+   lies in a cluster, and no pairs are written out.  Documents with a common
+   shingle are dealt over ``DEALS`` tasks; these build chains of their own, which then
+   join where their sizes meet.
 4. Each distinct set of a cluster goes to one task, or to a few for a large
    cluster, cut into blocks.  There pairs with enough shared prefix shingles are
    compared in full.  Only links that join two parts are returned.
@@ -44,6 +46,9 @@ MOST_MATCHES = 4
 BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 1_000
 BROADCAST_IDS = 2_000_000
+COMMON = 10_000
+"""A prefix shingle of more documents than this is dealt over several tasks."""
+DEALS = 64
 _CHUNKS = 8
 _DENSE = 40  # shingles in more sets of a block than this are counted by matrix products
 
@@ -153,8 +158,11 @@ def _ordered(shingles: np.ndarray, offsets: np.ndarray, counts: np.ndarray, perc
 
 
 def _prints(docs: DataFrame, key: str, text: str, width: int, percent: int, shared) -> DataFrame:
-    """Per document: set size, 128-bit fingerprint, and prefix shingles (without extension)."""
-    schema = "doc bigint, size bigint, print binary, prefix array<bigint>"
+    """Per document: set size, 128-bit fingerprint, and prefix shingles (without extension).
+
+    Common shingles have the bit above their hash set.
+    """
+    schema, common = "doc bigint, size bigint, print binary, prefix array<bigint>", COMMON
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.frombuffer(shared.value, np.uint32)
@@ -170,6 +178,7 @@ def _prints(docs: DataFrame, key: str, text: str, width: int, percent: int, shar
                 plain = np.where(np.isin(np.arange(len(plain)), first), plain, 0)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 prefix = ordered[np.arange(len(owner)) - offsets[owner] < plain[owner]]
+                prefix = prefix | (counts[_cells(prefix)] > common).astype(np.uint64) << np.uint64(BITS)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate(([0], np.cumsum(plain))), pa.int32()), pa.array(prefix.view(np.int64))
                 )
@@ -184,11 +193,18 @@ def _clusters(prints: DataFrame, percent: int) -> DataFrame:
     """Nodes (64-bit forms of fingerprints) that may have a partner, with their cluster."""
     node = F.xxhash64("print")
     posts = prints.select(F.explode("prefix").alias("shingle"), "size", node.alias("node"))
-    order = Window.partitionBy("shingle").orderBy("size", "node")
+    common = F.col("shingle") >= 1 << BITS
+    posts = posts.withColumn("deal", F.when(common, F.pmod("node", F.lit(DEALS))).otherwise(0))
+    order = Window.partitionBy("shingle", "deal").orderBy("size", "node")
     gap = F.coalesce(100 * F.lag("size").over(order) < percent * F.col("size"), F.lit(True))
     first = posts.withColumn("first", F.when(gap, F.col("node")))
     hubs = first.withColumn("hub", F.last("first", ignorenulls=True).over(order))
-    return components(hubs.where("node <> hub").select("hub", "node").distinct(), "hub", "node")
+    # a common shingle has few chains in each deal, as each is longer than the one before
+    chains = hubs.where(common).groupBy("shingle", "deal", "hub").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    before = Window.partitionBy("shingle").orderBy("low", "hub").rowsBetween(Window.unboundedPreceding, -1)
+    met = chains.withColumn("last", F.max(F.struct("high", "hub")).over(before)).where(100 * F.col("last.high") >= percent * F.col("low"))
+    links = hubs.where("node <> hub").select("hub", "node").unionByName(met.select(F.col("last.hub").alias("node"), "hub"))
+    return components(links.distinct(), "hub", "node")
 
 
 def _overlaps(sets: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from shardfit.llm import decontamination, near_duplicates, urls
 from shardfit.llm.graph import components
 
@@ -49,7 +51,10 @@ def _documents():
     return [" ".join(t) for t in texts] + [None, "", " \n", "one", "One", texts and " ".join(texts[0])]
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("common", [near_duplicates.COMMON, 1])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, common):
+    monkeypatch.setattr(near_duplicates, "COMMON", common)
+    monkeypatch.setattr(near_duplicates, "DEALS", 5)
     texts = _documents()
     for width, percent in ((5, 80), (4, 85)):
         sets = []
@@ -64,6 +69,19 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert got == {k: (len(sets[k]), want[k]) for k in range(len(texts))}
 
 
+def test_chains_of_a_common_shingle_are_the_same_in_one_deal_and_in_many(spark, monkeypatch):
+    draw = random.Random(9)
+    sizes = [draw.choice([10, 12, 14, 30, 36, 100, 130, 900]) for _ in range(60)]
+    parts = []
+    for common, deals in ((0, 1), (1, 1), (1, 7)):
+        monkeypatch.setattr(near_duplicates, "DEALS", deals)
+        shingle = 5 | common << near_duplicates.BITS
+        prints = spark.createDataFrame([(n, bytes([k]), [shingle]) for k, n in enumerate(sizes)], "size long, print binary, prefix array<long>")
+        parts.append(sorted(near_duplicates._clusters(prints, 80).collect()))
+    assert parts[0] == parts[1] == parts[2]
+    assert len({r.component for r in parts[0]}) == 5  # 10 to 14, 30 and 36, 100, 130, 900
+
+
 def test_near_duplicates_with_odd_ids(spark):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "x y z"), (3, "a b c d e f"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
