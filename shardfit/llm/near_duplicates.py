@@ -194,13 +194,16 @@ def _clusters(prints: DataFrame, percent: int) -> DataFrame:
     node = F.xxhash64("print")
     posts = prints.select(F.explode("prefix").alias("shingle"), "size", node.alias("node"))
     common = F.col("shingle") >= 1 << BITS
-    posts = posts.withColumn("deal", F.when(common, F.pmod("node", F.lit(DEALS))).otherwise(0))
-    order = Window.partitionBy("shingle", "deal").orderBy("size", "node")
+    # the number of the deal stands above the other bits
+    dealt = F.col("shingle").bitwiseOR(F.shiftleft(F.pmod("node", F.lit(DEALS)), BITS + 1))
+    posts = posts.withColumn("shingle", F.when(common, dealt).otherwise(F.col("shingle")))
+    order = Window.partitionBy("shingle").orderBy("size", "node")
     gap = F.coalesce(100 * F.lag("size").over(order) < percent * F.col("size"), F.lit(True))
     first = posts.withColumn("first", F.when(gap, F.col("node")))
     hubs = first.withColumn("hub", F.last("first", ignorenulls=True).over(order))
     # a common shingle has few chains in each deal, as each is longer than the one before
-    chains = hubs.where(common).groupBy("shingle", "deal", "hub").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    chains = hubs.where(common).groupBy("shingle", "hub").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    chains = chains.withColumn("shingle", F.col("shingle").bitwiseAND((2 << BITS) - 1))
     before = Window.partitionBy("shingle").orderBy("low", "hub").rowsBetween(Window.unboundedPreceding, -1)
     met = chains.withColumn("last", F.max(F.struct("high", "hub")).over(before)).where(100 * F.col("last.high") >= percent * F.col("low"))
     links = hubs.where("node <> hub").select("hub", "node").unionByName(met.select(F.col("last.hub").alias("node"), "hub"))
@@ -291,32 +294,16 @@ def join(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int =
 
 def _compared(texts: DataFrame, width: int, percent: int, shared) -> DataFrame:
     """Links ``a``, ``b`` within clusters; ``texts`` has doc, text, print, cluster and blocks."""
-    names = ["cluster", "blocks", "doc", "print", "shingles", "prefix", "matches"]
-    schema = "cluster bigint, blocks int, doc bigint, print binary, shingles binary, prefix int, matches int"
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.frombuffer(shared.value, np.uint32)
-        for batch in batches:
-            for part in _slices(batch):
-                shingles, offsets = shingle_sets(part["text"], width)
-                ordered, plain, matches = _ordered(shingles, offsets, counts, percent)
-                packed = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(plain), [None, pa.py_buffer(offsets * 8), pa.py_buffer(ordered)]
-                ).cast(pa.binary())
-                columns = [part[c] for c in names[:4]] + [packed, pa.array(plain, pa.int32()), pa.array(matches, pa.int32())]
-                # an id may have other texts too
-                same = [a.tobytes() == b for a, b in zip(_fingerprints(shingles, offsets), part["print"].to_pylist())]
-                yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(same, pa.bool_()))
-
     # every pair of blocks of a cluster meets in one group
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != own) | (F.col("blocks") == 1))
     pairs = F.transform(others, lambda k: F.struct(F.least(k, own).alias("x"), F.greatest(k, own).alias("y")))
-    loaded = texts.select(*names[:4], "text").mapInArrow(load, schema)
-    spread = loaded.withColumn("pair", F.explode(pairs)).select("cluster", "pair.x", "pair.y", "doc", "print", "shingles", "prefix", "matches")
+    spread = texts.withColumn("pair", F.explode(pairs)).select("cluster", "pair.x", "pair.y", "doc", "print", "text")
+    # texts are shuffled, as they take less room than their shingles
     grouped = spread.repartition("cluster", "x", "y").sortWithinPartitions("cluster", "x", "y", "doc")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.frombuffer(shared.value, np.uint32)
         rows: dict[bytes, tuple] = {}
         group = None
 
@@ -328,11 +315,16 @@ def _compared(texts: DataFrame, width: int, percent: int, shared) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            for cluster, x, y, doc, own, packed, prefix, matches in zip(*(column.to_pylist() for column in batch.columns)):
-                if (cluster, x, y) != group:
-                    yield links()
-                    rows, group = {}, (cluster, x, y)
-                rows[own] = (doc, np.frombuffer(packed, np.uint64), prefix, matches)
+            for part in _slices(batch):
+                shingles, offsets = shingle_sets(part["text"], width)
+                prints = _fingerprints(shingles, offsets)
+                ordered, prefixes, matches = _ordered(shingles, offsets, counts, percent)
+                for k, (*place, doc, own) in enumerate(zip(*(column.to_pylist() for column in part.columns[:5]))):
+                    if place != group:
+                        yield links()
+                        rows, group = {}, place
+                    if prints[k].tobytes() == own:  # an id may have other texts too
+                        rows[own] = (doc, ordered[offsets[k] : offsets[k + 1]], prefixes[k], matches[k])
         yield links()
 
     return grouped.mapInArrow(compare, "a bigint, b bigint")
