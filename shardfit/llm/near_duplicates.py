@@ -7,18 +7,21 @@ at least ``percent`` / 100.
 1. All sets are counted into a table of ``2 ** FREQUENCY_BITS`` cells.  It orders
    shingles from rare to common and has one size for any corpus.
 2. In that order, two similar sets share a shingle in their first
-   ``n - need + 1`` (the prefix), where ``need`` is the smallest possible overlap.  A
-   document whose prefix holds common shingles would meet many candidates; it
-   gets a prefix that is up to ``MOST_MATCHES - 1`` longer, and its candidates must
-   share as many shingles more.
-3. Documents that share a prefix shingle and lie in one chain of sizes, each at
+   ``n - need + 1`` (the prefix), where ``need`` is the smallest possible overlap.
+   Short sets meet by these shingles.  Single shingles of a large corpus stand in many
+   unrelated texts, so sets of ``LONG`` shingles or more are cut into parts by ranges of
+   the hash, more parts than two similar sets differ in shingles.  These share a part as a
+   whole, also among the parts of each that hold the most rare shingles.
+3. Documents that share such a shingle or part and lie in one chain of sizes, each at
    least ``percent`` % of the next, fall into one cluster.  So every similar pair
    lies in a cluster, and no pairs are written out.  Documents with a common
-   shingle are dealt over ``DEALS`` tasks; these build chains of their own, which then
+   one are dealt over ``DEALS`` tasks; these build chains of their own, which then
    join where their sizes meet.
 4. Each distinct set of a cluster goes to one task, or to a few for a large
    cluster, cut into blocks.  There pairs with enough shared prefix shingles are
-   compared in full.  Only links that join two parts are returned.
+   compared in full.  A document whose prefix holds common shingles would meet many
+   candidates; it gets a prefix that is up to ``MOST_MATCHES - 1`` longer, and its
+   candidates must share as many shingles more.  Only links that join two parts are returned.
 
 Equal sets count as one throughout, so thousands of copies cost no more than
 two.  A null or empty text, or one without words, has an empty set and links
@@ -47,8 +50,10 @@ BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 1_000
 BROADCAST_IDS = 2_000_000
 COMMON = 10_000
-"""A prefix shingle of more documents than this is dealt over several tasks."""
+"""A prefix shingle, or a part whose shingles are all, of more documents than this is dealt over several tasks."""
 DEALS = 64
+LONG = 40
+"""Sets of this size or more are found by parts instead of single shingles."""
 _CHUNKS = 8
 _DENSE = 40  # shingles in more sets of a block than this are counted by matrix products
 
@@ -157,10 +162,67 @@ def _ordered(shingles: np.ndarray, offsets: np.ndarray, counts: np.ndarray, perc
     return shingles[order], plain, np.minimum(matches, np.maximum(need, 1))
 
 
+def _borders(percent: int, most: int) -> np.ndarray:
+    """Smallest sizes of the classes of long sets; similar sets lie in one class or in neighbouring ones."""
+    factor, borders = max(2, -(-100 // percent)), [LONG]
+    while borders[-1] <= most:
+        borders.append(borders[-1] * factor)
+    return np.array(borders)
+
+
+def _part_keys(shingles: np.ndarray, offsets: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of long sets, with the set of each: two similar ones have at least one key in common.
+
+    The range of hashes is cut into equal parts, more of them than two similar sets
+    differ in shingles.  So some parts hold the same in both.  Each set gives the keys of
+    as many parts as it may differ in, and one more, starting with those that hold the
+    most rare shingles.  The number of parts depends on the size class of the smaller set, so
+    a set that may be the larger one of two classes has keys for both.
+    """
+    sizes = np.diff(offsets)
+    borders = _borders(percent, int(sizes.max(initial=0)))
+    own = np.searchsorted(borders, sizes, side="right") - 1
+    rare = 2 * int(counts.mean()) + 8
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for down in (0, 1):
+        kind = own - down
+        below = borders[np.maximum(kind, 0) + 1] - 1  # the largest size in the class of the smaller set
+        chosen = np.flatnonzero((kind >= 0) & ((down == 0) | (percent * sizes <= 100 * below)))
+        if not len(chosen):
+            continue
+        n, below, kind = sizes[chosen], below[chosen], kind[chosen]
+        differ = (100 - percent) * n // percent if down == 0 else (100 - percent) * (n + below) // (100 + percent)
+        most = (100 - percent) * below // percent
+        parts = most + 1 + -(-most // 3)
+        # hashes are in order in each set, so those of a part stand together
+        at = np.repeat(offsets[chosen] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        inside, owner = shingles[at], np.repeat(np.arange(len(chosen)), n)
+        part = (inside >> np.uint64(BITS - 32)) * parts[owner].astype(np.uint64) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
+        seen, part, owner = counts[_cells(inside)], part[starts], owner[starts]
+        salt = mix(part << np.uint64(8) | kind[owner].astype(np.uint64))
+        key = mix(np.add.reduceat(mix(inside), starts) ^ salt) >> np.uint64(64 - BITS)
+        score = np.minimum(np.add.reduceat((seen <= rare).astype(np.int64), starts), 15)
+        key |= (np.minimum.reduceat(seen, starts) > COMMON).astype(np.uint64) << np.uint64(BITS)
+        order = np.lexsort((key, -score, owner))
+        filled = np.bincount(owner, minlength=len(chosen))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
+        kept = order[rank <= differ[owner[order]]]
+        keys.append(key[kept])
+        owners.append(chosen[owner[kept]])
+        # parts without shingles come last, and are hardly ever needed
+        for k in np.flatnonzero(filled <= differ):
+            empty = np.setdiff1d(np.arange(parts[k]), part[owner == k].astype(np.int64))[: differ[k] + 1 - filled[k]]
+            keys.append(mix(mix(empty.astype(np.uint64) << np.uint64(8) | np.uint64(kind[k]))) >> np.uint64(64 - BITS))
+            owners.append(np.full(len(empty), chosen[k]))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
 def _prints(docs: DataFrame, key: str, text: str, width: int, percent: int, shared) -> DataFrame:
-    """Per document: set size, 128-bit fingerprint, and prefix shingles (without extension).
+    """Per document: set size, 128-bit fingerprint, and its prefix: the keys by which similar sets meet.
 
-    Common shingles have the bit above their hash set.
+    They are single shingles of a short set, or else hashes of the parts of a long one.
+    Keys made of common shingles only have the bit above their hash set.
     """
     schema, common = "doc bigint, size bigint, print binary, prefix array<bigint>", COMMON
 
@@ -172,16 +234,21 @@ def _prints(docs: DataFrame, key: str, text: str, width: int, percent: int, shar
                 sizes = np.diff(offsets)
                 sums = _fingerprints(shingles, offsets)
                 prints = [row.tobytes() if n else None for row, n in zip(sums, sizes)]
-                ordered, plain, _ = _ordered(shingles, offsets, counts, percent)
                 # one copy of each set in this slice is enough to find its partners
                 _, first = np.unique(sums, axis=0, return_index=True)
-                plain = np.where(np.isin(np.arange(len(plain)), first), plain, 0)
+                once = np.isin(np.arange(len(sizes)), first)
+                ordered, plain, _ = _ordered(shingles, offsets, counts, percent)
+                # a short set may be similar to one that is long already
+                plain = np.where(percent * sizes < 100 * LONG, plain, 0)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
-                prefix = ordered[np.arange(len(owner)) - offsets[owner] < plain[owner]]
+                early = np.arange(len(owner)) - offsets[owner] < plain[owner]
+                prefix, keys, owners = ordered[early], *_part_keys(shingles, offsets, counts, percent)
                 prefix = prefix | (counts[_cells(prefix)] > common).astype(np.uint64) << np.uint64(BITS)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(plain))), pa.int32()), pa.array(prefix.view(np.int64))
-                )
+                keys, owners = np.append(prefix, keys), np.append(owner[early], owners)
+                order = np.argsort(owners, kind="stable")
+                order = order[once[owners[order]]]
+                ends = np.cumsum(np.bincount(owners[order], minlength=len(sizes)))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys[order].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists], ["doc", "size", "print", "prefix"]
                 )

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from shardfit.llm import decontamination, near_duplicates, urls
@@ -82,6 +83,38 @@ def test_chains_of_a_common_shingle_are_the_same_in_one_deal_and_in_many(spark,
     assert len({r.component for r in parts[0]}) == 5  # 10 to 14, 30 and 36, 100, 130, 900
 
 
+def test_unrelated_long_texts_do_not_gather_in_clusters(spark):
+    """Every run of five words stands in several texts here, yet only one pair of texts is similar."""
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("abcdefgh", k=204)) for _ in range(600)]
+    texts.append("x y z " + texts[7])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shared = spark.sparkContext.broadcast(near_duplicates.frequencies(docs, "text", 5).tobytes())
+    prints = near_duplicates._prints(docs, "doc_id", "text", 5, 80, shared)
+    sizes = [r["count"] for r in near_duplicates._clusters(prints, 80).groupBy("component").count().collect()]
+    assert 2 <= sum(n for n in sizes if n > 1) < 60
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.join(docs).where("doc_id <> component_id").collect()} == {(600, 7)}
+
+
+@pytest.mark.parametrize("percent", [45, 80, 100])
+def test_parts_of_long_sets_meet_at_every_size(percent):
+    """Sets that are just similar enough share a key, whichever of them is larger."""
+    draw = np.random.default_rng(percent)
+    counts = np.ones(1 << near_duplicates.FREQUENCY_BITS, np.uint32)
+    for size in [*range(40, 170), 319, 320, 640, 2000]:
+        for added in {0, (100 - percent) * size // percent // 2, (100 - percent) * size // percent}:
+            # the first set lacks shingles of the second, which lacks as many of the first as it may
+            union = np.unique(draw.integers(0, 1 << near_duplicates.BITS, size + added, np.uint64))
+            gone = max(0, size - -(-percent * len(union) // 100))
+            if len(union) - gone < near_duplicates.LONG:
+                continue  # a short set meets others by single shingles
+            union = draw.permutation(union)
+            sets = [np.sort(union[:size]), np.sort(union[gone:])]
+            offsets = np.cumsum([0, *map(len, sets)])
+            keys, owner = near_duplicates._part_keys(np.concatenate(sets), offsets, counts, percent)
+            assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size, (size, added)
+
+
 def test_near_duplicates_with_odd_ids(spark):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "x y z"), (3, "a b c d e f"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
