@@ -1,9 +1,11 @@
 """Distributed full-batch training: sums over many tasks, saves, resumption and damaged saves."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shardfit.functions.pixels import feature_matrix
 from shardfit.operators import full_batch, mlp
 from shardfit.operators import mlp_kernels as K
 from shardfit.operators.vector_sums import SCHEMA, partial_sum, tree_sum
@@ -121,3 +123,41 @@ def test_settings_search_equals_plain_loops(spark, small):
     got = digits.digit_settings_search(spark, small, widths=(5, 8), rates=(0.01, 0.1), steps=3).collect()
     assert {(r.hidden_units, r.learning_rate): r.cross_entropy for r in got} == pytest.approx(want, rel=1e-9)
     assert [(r.hidden_units, r.learning_rate) for r in got if r.best] == [min(want, key=want.get)] and {r.n for r in got} == {len(y)}
+
+
+@pytest.mark.parametrize("job", ["settings"])
+def test_features_of_a_large_batch_are_never_held_at_once(spark, monkeypatch, job):
+    """An Arrow batch may hold many thousand images; as doubles they take eight times the room."""
+    rows, held, tasks = 5000, [], []
+    draw = np.random.default_rng(1)
+    images = pa.RecordBatch.from_pydict({
+        "label": pa.array(draw.integers(0, 10, rows), pa.int32()), "pixels": [draw.bytes(784) for _ in range(rows)],
+        "fold": pa.array(draw.integers(0, 3, rows), pa.int32()), "image_id": range(rows)})
+    df = spark.createDataFrame([], "label int, pixels binary, fold int, image_id long")
+    params = K.init_params(784, 4, 10)
+
+    def matrix(batch, width=None):
+        held.append(batch.num_rows)
+        return feature_matrix(batch, width)
+
+    def found(self, task, schema):
+        tasks.append(task)
+        return self
+
+    for module in (mlp, full_batch):
+        monkeypatch.setattr(module, "feature_matrix", matrix)
+        monkeypatch.setattr(module, "partial_sum", lambda *sums: sums)
+        monkeypatch.setattr(module, "tree_sum", lambda *_: (0, 0.0, np.zeros(K.flatten(params).size)))
+    monkeypatch.setattr(type(df), "mapInArrow", found)
+    if job == "settings":
+        full_batch._over_folds(df, [full_batch.Candidate(params, 0.1, fold) for fold in range(3)], 1, test=False)
+        columns = ["fold", "label", "pixels"]
+    elif job == "training":
+        mlp.gradient_sums(df, params, 1)
+        columns = ["label", "pixels"]
+    else:
+        mlp.score(df, params, "hidden")
+        columns = ["image_id", "pixels"]
+    # the task runs here instead of on an executor, so its broadcast must still be there
+    assert list(tasks[0]([images.select(columns)]))
+    assert sum(held) == rows and max(held) <= 2000
