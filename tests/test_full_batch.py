@@ -125,7 +125,7 @@ def test_settings_search_equals_plain_loops(spark, small):
     assert [(r.hidden_units, r.learning_rate) for r in got if r.best] == [min(want, key=want.get)] and {r.n for r in got} == {len(y)}
 
 
-@pytest.mark.parametrize("job", ["settings", "training"])
+@pytest.mark.parametrize("job", ["settings", "training", "scoring"])
 def test_features_of_a_large_batch_are_never_held_at_once(spark, monkeypatch, job):
     """An Arrow batch may hold many thousand images; as doubles they take eight times the room."""
     rows, held, tasks = 5000, [], []
