@@ -49,6 +49,8 @@ MOST_MATCHES = 4
 BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 1_000
 BROADCAST_IDS = 2_000_000
+SLICE_BYTES = 2 << 20
+"""Bytes of text that a task has in work at a time; their shingles and keys take some twenty times as much."""
 COMMON = 10_000
 """A prefix shingle, or a part whose shingles are all, of more documents than this is dealt over several tasks."""
 DEALS = 64
@@ -65,7 +67,7 @@ BITS = 52
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of few enough texts to number them in the bits that a hash leaves free."""
     most = (1 << (64 - BITS)) - 1
-    for part in text_slices(batch, "text"):
+    for part in text_slices(batch, "text", SLICE_BYTES):
         for start in range(0, part.num_rows, most):
             yield part.slice(start, most)
 
