@@ -9,7 +9,8 @@ No piece has a space after another character, so a text falls into units (a
 run of spaces and the characters up to the next space) that are merged apart.
 Equal units of a slice are merged once, all units side by side: each round
 takes the first pair from every unit's agenda.  Long units (text without
-spaces) use a priority queue instead, with the same result.
+spaces) use a priority queue instead, with the same result.  A Python process
+remembers the ids of up to 262,144 short units for its later slices.
 
 If the model normalises text, that is done first.  Every text's ids are checked
 against the sentencepiece library: ``agrees`` is false where the two differ, and
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,8 +37,9 @@ from shardfit.llm.text import raw_bytes, text_slices
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-_SLICE_BYTES = 1 << 19  # ids of a slice are held as Python lists for the library's check
+_SLICE_BYTES = 1 << 19  # text that is encoded and checked at a time
 _LONG = 48  # symbols above which a unit has its own priority queue
+_KNOWN = 1 << 18  # units whose ids a process remembers, about 50 MB
 _NONE = np.int64(1) << np.int64(62)
 
 
@@ -71,18 +74,17 @@ class Vocabulary:
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = (ranks[scores[i]], i)
         self.pairs = pairs
-        self.keys = np.array(sorted(pairs), np.int64)
-        self.rank, self.joined = np.array([pairs[k] for k in self.keys.tolist()], np.int64).reshape(-1, 2).T
+        self.keys = pd.Index(list(pairs), dtype="int64")
+        self.rank, self.joined = np.array(list(pairs.values()), np.int64).reshape(-1, 2).T.copy()
         single = {int.from_bytes(c.encode(), "little"): i for c, i in self.ids.items() if len(c) == 1}
         self.codes = np.array(sorted(single), np.int64)
         self.singles = np.array([single[c] for c in self.codes.tolist()], np.int64)
+        self.known: dict[bytes, bytes] = {}  # units and their ids as 32-bit integers
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of each joined pair; rank ``_NONE`` if it is no piece."""
-        key = left << 32 | right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        found = (self.keys[at] == key) & (left >= 0) & (right >= 0)
-        return np.where(found, self.rank[at], _NONE), self.joined[at]
+        at = self.keys.get_indexer(left << 32 | right)  # -1 if it is none; so are all keys of a negative symbol
+        return np.where(at >= 0, self.rank[at], _NONE), self.joined[at]
 
     def merge_long(self, symbols: list[int]) -> list[int]:
         """Positions that remain and their symbols, by one priority queue."""
@@ -140,30 +142,16 @@ def _merge(vocabulary: Vocabulary, symbols: np.ndarray, unit: np.ndarray) -> tup
         again[at + 1] = False
         new = (np.cumsum(again) - 1)[at]
         changed = np.concatenate((new, new[new > 0] - 1))
-        symbols, unit, place, rank, joined = (x[again] for x in (symbols, unit, place, rank, joined))
+        open_at = np.flatnonzero(again)
+        symbols, unit, place, rank, joined = (x[open_at] for x in (symbols, unit, place, rank, joined))
     places, values = (np.concatenate(x) for x in zip(*done))
     order = np.argsort(places)
     return places[order], values[order]
 
 
-def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts one after another, and each text's offset."""
-    texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), SPACE, " ")
-    texts = pc.if_else(pc.greater(pc.binary_length(texts), 0), pc.binary_replace_slice(texts, 0, 0, " "), texts)
-    data, offsets = raw_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
-    blank = data == 32
-    begins = blank.copy()
-    begins[1:] &= ~blank[:-1]
-    begins[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.append(np.flatnonzero(begins), len(data))
-    units = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    ).dictionary_encode()
-    which = units.indices.to_numpy()
-
-    body, borders = raw_bytes(units.dictionary)
+def _unit_ids(units: pa.LargeBinaryArray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all units one after another, and how many each has."""
+    body, borders = raw_bytes(units)
     at = np.flatnonzero((body & 0xC0) != 0x80)  # first byte of each character
     width = np.diff(np.append(at, len(body)))
     padded, code = np.append(body, np.zeros(4, np.uint8)).astype(np.int64), np.zeros(len(at), np.int64)
@@ -173,7 +161,7 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     symbols = np.where(vocabulary.codes[found] == code, vocabulary.singles[found], -1)
     unit = np.searchsorted(borders, at, side="right") - 1
 
-    long = np.bincount(unit, minlength=len(borders) - 1)[unit] > _LONG
+    long = np.bincount(unit, minlength=len(units))[unit] > _LONG
     place, value = _merge(vocabulary, symbols[~long], unit[~long])
     places, values = [np.flatnonzero(~long)[place]], [value]
     if long.any():
@@ -193,12 +181,48 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     inner = np.arange(len(ids)) - np.repeat(np.cumsum(count) - count, count)
     spelt = np.repeat(lone, count)
     ids[spelt] = vocabulary.byte[body[np.repeat(at[place], count)[spelt] + inner[spelt]]]
+    return ids.astype(np.int32), np.bincount(unit[place], weights=count, minlength=len(units)).astype(np.int64)
+
+
+def _remembered_ids(units: pa.LargeBinaryArray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``_unit_ids``; only units that are not remembered are merged."""
+    body, borders = raw_bytes(units)
+    data, ends, known = body.tobytes(), borders.tolist(), vocabulary.known
+    names = [data[start:end] for start, end in zip(ends, ends[1:])]
+    found = [known.get(name) for name in names]
+    new = [k for k, ids in enumerate(found) if ids is None]
+    if new:
+        ids, sizes = _unit_ids(units.take(pa.array(new)), vocabulary)
+        data, ends = ids.tobytes(), (np.cumsum(sizes) * ids.itemsize).tolist()
+        for k, start, end in zip(new, [0, *ends], ends):
+            found[k] = data[start:end]
+        if len(known) + len(new) > _KNOWN:
+            known.clear()
+        known.update((names[k], found[k]) for k in new[:_KNOWN] if len(names[k]) <= _LONG)
+    return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+
+def encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts one after another, and each text's offset."""
+    texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), SPACE, " ")
+    texts = pc.if_else(pc.greater(pc.binary_length(texts), 0), pc.binary_replace_slice(texts, 0, 0, " "), texts)
+    data, offsets = raw_bytes(texts)
+    if not len(data):
+        return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+    blank = data == 32
+    begins = blank.copy()
+    begins[1:] &= ~blank[:-1]
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.append(np.flatnonzero(begins), len(data))
+    units = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]
+    ).dictionary_encode()
+    which = units.indices.to_numpy()
 
-    sizes = np.bincount(unit[place], weights=count, minlength=len(borders) - 1).astype(np.int64)
-    ends = np.cumsum(sizes)
+    ids, sizes = _remembered_ids(units.dictionary, vocabulary)
     lengths = sizes[which]
     total = np.concatenate(([0], np.cumsum(lengths)))
-    from_ = np.repeat((ends - sizes)[which] - total[:-1], lengths) + np.arange(total[-1])
+    from_ = np.repeat((np.cumsum(sizes) - sizes)[which] - total[:-1], lengths) + np.arange(total[-1])
     return ids[from_], total[np.searchsorted(starts, offsets)]
 
 
@@ -209,8 +233,8 @@ def checked(texts: pa.Array, vocabulary: Vocabulary) -> list[pa.Array]:
         # ``encode`` puts the first space back
         texts = pa.array([library.normalize(text).removeprefix(SPACE) for text in plain], pa.large_string())
     ids, offsets = encode(texts, vocabulary)
-    own = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
-    agrees = [a == b for a, b in zip(own, library.encode(plain, num_threads=1))]
+    own = [ids[a:b] for a, b in zip(offsets, offsets[1:])]
+    agrees = [np.array_equal(a, b) for a, b in zip(own, library.encode(plain, num_threads=1, return_type="numpy"))]
     lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
     return [lists, pa.array(library.decode(own, num_threads=1), pa.string()), pa.array(agrees)]
 

@@ -57,6 +57,27 @@ def test_a_wrong_merge_shows_in_the_ids():
     assert lists.to_pylist() == [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
 
 
+def test_units_met_before_are_not_merged_again(monkeypatch):
+    with open(pieces.default_model(), "rb") as file:
+        vocabulary = pieces.Vocabulary(file.read())
+    merged, unit_ids = [], pieces._unit_ids
+    monkeypatch.setattr(pieces, "_unit_ids", lambda units, v: merged.extend(units.to_pylist()) or unit_ids(units, v))
+    slices = [["the river the stone", "", "a 😀"], ["a stone", "river  the 😀"], ["x" * 100, "the"], ["x" * 100]]
+
+    def encoded():
+        for texts in slices:
+            ids, offsets = pieces.encode(pa.array(texts), vocabulary)
+            assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == vocabulary.library.encode(texts)
+
+    encoded()
+    words = [b" the", b" river", b" stone", b" a", " 😀".encode(), b"  the"]
+    assert merged == [*words, b" " + b"x" * 100, b" " + b"x" * 100]  # long ones are not kept
+    monkeypatch.setattr(pieces, "_KNOWN", 2)  # room for fewer units than a slice has
+    vocabulary.known.clear()
+    encoded()
+    assert len(vocabulary.known) <= 2
+
+
 def test_archives_with_magic_inside_payloads(spark):
     # made-up payloads that contain whole records
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
