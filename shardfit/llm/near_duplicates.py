@@ -182,7 +182,7 @@ def _part_keys(shingles: np.ndarray, offsets: np.ndarray, counts: np.ndarray, pe
     a set that may be the larger one of two classes has keys for both.
     """
     sizes = np.diff(offsets)
-    borders = _borders(percent, int(sizes.max(initial=0)))
+    borders = _borders(percent, int(sizes.max(initial=LONG)))
     own = np.searchsorted(borders, sizes, side="right") - 1
     rare = 2 * int(counts.mean()) + 8
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
